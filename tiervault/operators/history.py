@@ -207,7 +207,8 @@ def approx_spell_length_quantiles(dim: DataFrame, accuracy: int = 10000) -> Data
 def user_tier_timeline(dim: DataFrame) -> DataFrame:
     """Each user's spells numbered in time order, with their length.
 
-    Order: start, then end (NULL last), then tier (NULL first). The number is the count of
+    Order: start, then end (NULL last), then tier (NULL first), then the flag (rows equal in
+    the first three are interchangeable; the flag only fixes their order). The number is the count of
     the user's rows on earlier start days plus the rank within the start day, so the only
     per-user window runs over day counts, not rows.
     """
@@ -218,7 +219,7 @@ def user_tier_timeline(dim: DataFrame) -> DataFrame:
         "user_id", "transaction_date", F.coalesce(F.sum("n").over(w_days), F.lit(0)).alias("offset")
     )
     w_in_day = Window.partitionBy("user_id", "transaction_date").orderBy(
-        F.col("end_date").asc_nulls_last(), F.col("subscription_tier").asc_nulls_first()
+        F.col("end_date").asc_nulls_last(), F.col("subscription_tier").asc_nulls_first(), F.col("is_active")
     )
     ranked = rows.withColumn("rank_in_day", F.row_number().over(w_in_day))
     j = ranked.join(offsets, ["user_id", "transaction_date"], "inner")
