@@ -283,3 +283,13 @@ def check_schema_integrity(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def check_mrr_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.check_mrr(_dim(spark, lake_dir), read_table(spark, lake_dir, "mrr_reporting"))
+
+
+def refreshed_mrr_report(spark: SparkSession, lake_dir: str, report_date=None) -> DataFrame:
+    """Revenue report over the dimension refreshed from all raw events, without writing.
+
+    The dimension refresh and the report in one plan: what the published report would say
+    if the refresh ran now.
+    """
+    refreshed = scd2.refresh_from_events(_dim(spark, lake_dir), _raw(spark, lake_dir))
+    return revenue.mrr_report(refreshed, report_date or utc_today())
