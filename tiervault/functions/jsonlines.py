@@ -12,7 +12,7 @@ its JSON type and order, so no Python touches a line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiervault.functions._cols import as_col
@@ -31,26 +31,61 @@ def is_blank(line: Column | str) -> Column:
     return as_col(line).rlike(r"^\p{IsWhite_Space}*$")
 
 
+def _single_object(line: Column, wrapped: Column, bare: Column) -> Column:
+    opens = F.length(F.regexp_replace(bare, r"[^\[{]", ""))
+    closes = F.length(F.regexp_replace(bare, r"[^\]}]", ""))
+    return line.rlike(r"^[ \t\r\n]*\{") & (F.size(wrapped) == 1) & (opens == closes)
+
+
+def _wrapped(line: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>")
+
+
 def parsed_fields(line: Column | str) -> Column:
-    """The line parsed as ``MAP<STRING, VARIANT>``; NULL when it does not start as an object."""
-    return F.from_json(as_col(line), "map<string,variant>")
+    """The line's JSON object as ``MAP<STRING, VARIANT>`` when it is an object line, else NULL.
+
+    The line is parsed wrapped in brackets as a one-element array: ``from_json`` reads the
+    first value only, so the wrapper turns most trailing content into a parse failure or a
+    second element. Brackets outside string literals must also balance, which catches a
+    stray closing bracket that would end the wrapper early. For whole tables prefer
+    :func:`with_line_object`, which parses each line once.
+    """
+    c = as_col(line)
+    wrapped = _wrapped(c)
+    return F.when(_single_object(c, wrapped, F.regexp_replace(c, _STRING_LITERAL, "")), wrapped.getItem(0))
 
 
 def is_object_line(line: Column | str) -> Column:
-    """True when the line holds exactly one JSON object and nothing else.
+    """True when the line holds exactly one JSON object and nothing else."""
+    return F.coalesce(parsed_fields(line).isNotNull(), F.lit(False))
+
+
+def with_line_object(df: DataFrame, line: str = "line", out: str = "line_object") -> DataFrame:
+    """Add ``out``: the line's object as ``MAP<STRING, VARIANT>``, NULL unless an object line.
 
-    ``from_json`` reads the first value only, so two further checks reject trailing content:
-    the line wrapped in brackets must be a one-element array, and brackets outside string
-    literals must balance (which catches a stray closing bracket).
+    The parse is its own projection, so Catalyst keeps one parse per line instead of
+    inlining it into every expression that reads the object.
     """
-    c = as_col(line)
-    starts_as_object = c.rlike(r"^[ \t\r\n]*\{")
-    one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    bare = F.regexp_replace(c, _STRING_LITERAL, "")
-    opens = F.length(bare) - F.length(F.regexp_replace(bare, r"[\[{]", ""))
-    closes = F.length(bare) - F.length(F.regexp_replace(bare, r"[\]}]", ""))
-    parsed = parsed_fields(c).isNotNull()
-    return F.coalesce(starts_as_object & one_value & (opens == closes) & parsed, F.lit(False))
+    cols = [F.col(c) for c in df.columns]
+    staged = df.select(
+        *cols,
+        _wrapped(F.col(line)).alias("__wrapped"),
+        F.regexp_replace(F.col(line), _STRING_LITERAL, "").alias("__bare"),
+    )
+    single = _single_object(F.col(line), F.col("__wrapped"), F.col("__bare"))
+    return staged.select(*cols, F.when(single, F.col("__wrapped").getItem(0)).alias(out))
+
+
+def with_line_kind(df: DataFrame, line: str = "line", out: str = "kind", obj: str = "line_object") -> DataFrame:
+    """Add ``obj`` (see :func:`with_line_object`) and ``out``: blank, object or malformed."""
+    parsed = with_line_object(df, line, obj)
+    c = F.col(line)
+    kind = (
+        F.when(c.isNull() | is_blank(c), F.lit("blank"))
+        .when(F.col(obj).isNotNull(), F.lit("object"))
+        .otherwise(F.lit("malformed"))
+    )
+    return parsed.withColumn(out, kind)
 
 
 def line_kind(line: Column | str) -> Column:
@@ -96,18 +131,21 @@ def rescued_fields(fields: Column, declared: tuple[str, ...] = DECLARED_FIELDS)
 
 
 def event_columns(line: Column | str) -> list[Column]:
-    """Raw-table event columns parsed from a non-blank landing line.
+    """Raw-table event columns parsed from a non-blank landing line (column form).
 
     Returns ``event_id, user_id, subscription_tier, transaction_date, channel,
-    rescued_data`` as columns. A numeric ``user_id`` becomes its decimal text; an
-    ``event_id`` that is not a whole number gives NULL.
+    rescued_data``. A numeric ``user_id`` becomes its decimal text; an ``event_id`` that is
+    not a whole number gives NULL. For whole tables use :func:`parse_event_lines`.
     """
     c = as_col(line)
-    ok = is_object_line(c)
-    m = parsed_fields(c)
+    return _event_columns(parsed_fields(c), c)
+
+
+def _event_columns(obj: Column, line: Column) -> list[Column]:
+    ok = obj.isNotNull()
 
     def field(name: str) -> Column:
-        return m.getItem(name)
+        return obj.getItem(name)
 
     return [
         F.when(ok, variant_whole_number(field("event_id"))).cast("bigint").alias("event_id"),
@@ -115,10 +153,31 @@ def event_columns(line: Column | str) -> list[Column]:
         F.when(ok, variant_text(field("subscription_tier"))).alias("subscription_tier"),
         F.when(ok, variant_text(field("transaction_date"))).alias("transaction_date"),
         F.when(ok, variant_text(field("channel"))).alias("channel"),
-        F.when(ok, rescued_fields(m)).otherwise(c).alias("rescued_data"),
+        F.when(ok, rescued_fields(obj)).otherwise(line).alias("rescued_data"),
     ]
 
 
+def parse_event_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Event columns for each row of ``df`` (plus the ``keep`` columns), one parse per line."""
+    parsed = with_line_object(df.select(*keep, line), line, "__obj")
+    values = parsed.select(
+        *keep,
+        F.col(line),
+        F.col("__obj"),
+        *[F.col("__obj").getItem(k).alias(f"__v_{k}") for k in DECLARED_FIELDS],
+    )
+    ok = F.col("__obj").isNotNull()
+    return values.select(
+        F.when(ok, variant_whole_number(F.col("__v_event_id"))).cast("bigint").alias("event_id"),
+        F.when(ok, variant_text(F.col("__v_user_id"))).alias("user_id"),
+        F.when(ok, variant_text(F.col("__v_subscription_tier"))).alias("subscription_tier"),
+        F.when(ok, variant_text(F.col("__v_transaction_date"))).alias("transaction_date"),
+        F.when(ok, variant_text(F.col("__v_channel"))).alias("channel"),
+        F.when(ok, rescued_fields(F.col("__obj"))).otherwise(F.col(line)).alias("rescued_data"),
+        *keep,
+    )
+
+
 def value_kind(v: Column) -> Column:
     """JSON kind of a value for schema inference.
 

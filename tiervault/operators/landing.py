@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiervault.functions.jsonlines import DECLARED_FIELDS, is_blank, is_object_line, line_kind, parsed_fields, value_kind
+from tiervault.functions.jsonlines import DECLARED_FIELDS, value_kind, with_line_kind, with_line_object
 
 
 def pending_lines(lines: DataFrame, committed: DataFrame) -> DataFrame:
@@ -22,18 +22,18 @@ def pending_lines(lines: DataFrame, committed: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame, committed: DataFrame) -> DataFrame:
     """Non-blank lines of pending files that are not exactly one JSON object."""
-    pend = pending_lines(lines, committed)
-    return pend.where(~is_blank("line") & ~is_object_line("line")).select("file_path", "line_no", "line", "arrived_at")
+    pend = with_line_kind(pending_lines(lines, committed))
+    return pend.where(F.col("kind") == "malformed").select("file_path", "line_no", "line", "arrived_at")
 
 
 def file_inventory(lines: DataFrame, committed: DataFrame) -> DataFrame:
     """Per landing file: line counts by kind, whether the log lists it, and its arrival."""
-    kind = line_kind("line")
-    per_file = lines.groupBy("file_path").agg(
+    kinds = with_line_kind(lines.select("file_path", "arrived_at", "line"))
+    per_file = kinds.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(kind == "blank").alias("blank_lines"),
-        F.count_if(kind == "object").alias("object_lines"),
-        F.count_if(kind == "malformed").alias("malformed_lines"),
+        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
+        F.count_if(F.col("kind") == "object").alias("object_lines"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed_lines"),
         F.max("arrived_at").alias("arrived_at"),
     )
     done = committed.select(F.col("file_path").alias("done_path")).distinct()
@@ -51,10 +51,8 @@ def file_inventory(lines: DataFrame, committed: DataFrame) -> DataFrame:
 
 def _object_fields(lines: DataFrame) -> DataFrame:
     """One row per (object line, top-level field): key, JSON value, and the line's location."""
-    objs = lines.where(is_object_line("line")).select(
-        "file_path", "line_no", "arrived_at", F.explode(parsed_fields("line")).alias("field", "value")
-    )
-    return objs
+    objs = with_line_object(lines.select("file_path", "line_no", "arrived_at", "line"))
+    return objs.select("file_path", "line_no", "arrived_at", F.explode("line_object").alias("field", "value"))
 
 
 def schema_drift(lines: DataFrame, declared: tuple[str, ...] = DECLARED_FIELDS) -> DataFrame:

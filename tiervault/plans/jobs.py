@@ -20,6 +20,7 @@ from tiervault.plans.backfill import replay_daily_refreshes
 from tiervault.plans.pipeline import utc_today
 from tiervault.sources import storage
 from tiervault.sources.clustered import write_clustered
+from tiervault.sources.spread import spread
 from tiervault.sources.landing import export_jsonl, read_exported, store_inferred_types, load_inferred_types
 from tiervault.sources.storage import SnapshotStore
 from tiervault.sources.tables import DIMENSION, RAW_EVENTS, read_table
@@ -117,7 +118,7 @@ def stream_dedup_events(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _lines(spark, lake_dir):
-    return read_table(spark, lake_dir, "landing_lines")
+    return spread(read_table(spark, lake_dir, "landing_lines"))
 
 
 def _committed(spark, lake_dir):

@@ -1,0 +1,18 @@
+"""Spread inputs that arrive in fewer splits than the cluster has cores.
+
+A small table stored as one file with one row group is scanned by a single task; when each
+row then costs a JSON parse, that task holds the stage up. Such inputs are round-robin
+repartitioned to the default parallelism before the expensive step. Large inputs already
+arrive as many splits and pass through unchanged, so no shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
