@@ -62,3 +62,28 @@ def test_parts_are_read_only_when_marked(spark, scratch):
     dim(spark, ROWS).write.parquet(f"{scratch}/batch=000000002")
     assert committed_parts(spark, scratch) == ["batch=000000001"]
     assert read_parts(spark, scratch, DIMENSION).count() == 1
+
+
+def test_clustered_copy_files_hold_disjoint_user_ranges(spark):
+    import pyarrow.parquet as pq
+
+    from tests.conftest import lake
+    from tiervault.plans import jobs
+
+    df = jobs.bronze_clustered_copy(spark, lake("sf0.01"))
+    files = [local(f) for f in df.inputFiles()]
+    ranges, null_files = [], 0
+    for f in files:
+        col = pq.read_table(f, columns=["user_id"]).column("user_id").to_pylist()
+        keys = [k for k in col if k is not None]
+        if len(keys) < len(col):
+            assert not keys, "NULL user ids share a file with other ids"
+            null_files += 1
+            continue
+        if keys:
+            ranges.append((min(keys), max(keys)))
+    ranges.sort()
+    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+        assert hi1 < lo2 or (lo1 == hi1 == lo2 == hi2), f"overlap {lo1}..{hi1} / {lo2}..{hi2}"
+    assert null_files >= 1
+    assert df.count() == spark.read.parquet(lake("sf0.01") + "/tier_events.parquet").count()

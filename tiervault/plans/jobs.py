@@ -261,7 +261,8 @@ def report_preview(spark: SparkSession, lake_dir: str, report_date=None) -> Data
 
 
 def layer_validation_report(spark: SparkSession, lake_dir: str) -> DataFrame:
-    report, _failed = quality.layer_report(
+    """Status and counts per layer; raises after building the report if a layer is unreadable."""
+    return quality.validate_layers(
         spark,
         {
             "bronze": lambda: _raw(spark, lake_dir),
@@ -269,7 +270,6 @@ def layer_validation_report(spark: SparkSession, lake_dir: str) -> DataFrame:
             "gold": lambda: read_table(spark, lake_dir, "mrr_reporting"),
         },
     )
-    return report
 
 
 def check_layer_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
