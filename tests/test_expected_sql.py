@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on clean and dirty lakes."""
+"""Every job with expected-result SQL returns exactly what the SQL returns, on clean and dirty lakes."""
 
 import os
 
@@ -21,7 +21,7 @@ def lake_dir(request):
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, lake_dir, name):
+def test_job_matches_expected_sql(spark, lake_dir, name):
     got = rows_of_spark(getattr(jobs, name)(spark, lake_dir))
     want = rows_of_duck(duck(lake_dir), sql.load(name))
     assert got == want, diff(got, want)

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, one file per job, named after the job.
+"""Expected-result SQL for the jobs, one file per job, named after the job.
 
 Each file is plain SQL over views named after the lake tables (``tier_events``,
 ``user_profiles``, ...). The test suite runs them with DuckDB and compares the results with
