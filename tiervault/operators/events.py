@@ -216,10 +216,14 @@ def daily_events_by_tier(raw: DataFrame) -> DataFrame:
 
 
 def channel_mix_by_tier(raw: DataFrame) -> DataFrame:
-    """Distinct valid events per (tier, channel) and their share of the tier's distinct events."""
-    v = valid_events(raw).select("subscription_tier", "channel", "event_id")
-    per_channel = v.groupBy("subscription_tier", "channel").agg(F.count_distinct("event_id").alias("events"))
-    per_tier = v.groupBy("subscription_tier").agg(F.count_distinct("event_id").alias("tier_events"))
+    """Distinct valid events per (tier, channel) and their share of the tier's distinct events.
+
+    Both counts come from one distinct pass over ``(tier, channel, event_id)``, so the raw
+    table is scanned once.
+    """
+    pairs = valid_events(raw).select("subscription_tier", "channel", "event_id").distinct()
+    per_channel = pairs.groupBy("subscription_tier", "channel").agg(F.count("event_id").alias("events"))
+    per_tier = pairs.groupBy("subscription_tier").agg(F.count_distinct("event_id").alias("tier_events"))
     joined = per_channel.join(
         per_tier, per_channel["subscription_tier"].eqNullSafe(per_tier["subscription_tier"]), "left"
     )

@@ -1,7 +1,8 @@
 """Checks across the raw, dimension and report layers.
 
 Every check returns violation counts as a small DataFrame. Counts over one table are folded
-into a single aggregate pass (``count_if``), so each layer is scanned once.
+into a single aggregate pass (``count_if``), so each layer is scanned once; the count checks
+stay lazy, and only the readability report acts eagerly (it must catch read failures).
 """
 
 from __future__ import annotations
@@ -80,48 +81,47 @@ def validate_layers(spark: SparkSession, layers: Mapping[str, Callable[[], DataF
     return report
 
 
+def _check(name: str, value) -> list:
+    return [F.lit(name).alias("check"), value.cast("bigint").alias("violations")]
+
+
 def check_counts(raw: DataFrame, files: DataFrame, dim: DataFrame, report: DataFrame) -> DataFrame:
-    """Reconcile counts across layers; one row per check with its violation count."""
-    spark = raw.sparkSession
+    """Reconcile counts across layers; one row per check with its violation count.
+
+    Lazy: the checks are one-row aggregates unioned together, so the caller's action runs
+    them as one job. The raw table is aggregated once per file and once per valid user, the
+    dimension once per user, and every comparison is made on those aggregates.
+    """
     per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
     logged = files.select("file_path", "rows_written")
     file_rows = (
         logged.join(per_file, logged["file_path"] == per_file["source_file"], "left")
-        .where(F.coalesce(per_file["n"], F.lit(0)) != logged["rows_written"])
-        .agg(F.count(F.lit(1)).alias("v"))
+        .agg(*_check("file_rows", F.count_if(F.coalesce(per_file["n"], F.lit(0)) != logged["rows_written"])))
     )
-    orphan_rows = raw.join(logged, raw["source_file"] == logged["file_path"], "left_anti").agg(
-        F.count(F.lit(1)).alias("v")
+    orphan_rows = per_file.join(logged, per_file["source_file"] == logged["file_path"], "left_anti").agg(
+        *_check("orphan_rows", F.coalesce(F.sum("n"), F.lit(0)))
     )
     per_user = (
         dim.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count_if(F.col("is_active")).alias("active"))
     )
-    users = per_user.agg(
-        F.count_if(F.col("active") == 0).alias("no_active_row"),
-        F.count_if(F.col("active") >= 2).alias("several_active"),
-    )
+    no_active = per_user.agg(*_check("no_active_row", F.count_if(F.col("active") == 0)))
+    several = per_user.agg(*_check("several_active", F.count_if(F.col("active") >= 2)))
     event_users = valid_events(raw).select("user_id").distinct()
-    missing = event_users.join(
-        dim.where(F.col("user_id").isNotNull()).select("user_id"), "user_id", "left_anti"
-    ).agg(F.count(F.lit(1)).alias("v"))
-    gold_users = report.agg(F.coalesce(F.sum("total_active_users"), F.lit(0)).alias("g"))
-    silver_active = dim.where(F.col("is_active") & F.col("user_id").isNotNull()).agg(
-        F.count(F.lit(1)).alias("s")
+    missing = event_users.join(per_user.select("user_id"), "user_id", "left_anti").agg(
+        *_check("missing_users", F.count(F.lit(1)))
     )
-    u = users.first()
-    g = gold_users.first()["g"]
-    s = silver_active.first()["s"]
-    rows = [
-        ("file_rows", file_rows.first()["v"]),
-        ("orphan_rows", orphan_rows.first()["v"]),
-        ("no_active_row", u["no_active_row"]),
-        ("several_active", u["several_active"]),
-        ("missing_users", missing.first()["v"]),
-        ("gold_vs_silver", abs(int(g) - int(s))),
-    ]
-    return spark.createDataFrame([(c, int(v)) for c, v in rows], "check string, violations bigint")
+    totals = report.select(F.col("total_active_users").alias("g"), F.lit(0).cast("long").alias("s")).unionByName(
+        per_user.select(F.lit(0).cast("long").alias("g"), F.col("active").alias("s"))
+    )
+    gold_vs_silver = totals.agg(
+        *_check("gold_vs_silver", F.abs(F.coalesce(F.sum("g"), F.lit(0)) - F.coalesce(F.sum("s"), F.lit(0))))
+    )
+    out = file_rows
+    for part in (orphan_rows, no_active, several, missing, gold_vs_silver):
+        out = out.unionByName(part)
+    return out
 
 
 def _schema_differs(df: DataFrame, expected: T.StructType) -> int:
@@ -130,38 +130,43 @@ def _schema_differs(df: DataFrame, expected: T.StructType) -> int:
     return 0 if got == want else 1
 
 
+def _layer_rows(agg: DataFrame, layer: str, schema_flag: int, checks: list[str]) -> DataFrame:
+    rows = [F.struct(F.lit("schema").alias("check"), F.lit(schema_flag).cast("bigint").alias("violations"))]
+    rows += [F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("violations")) for c in checks]
+    return agg.select(F.explode(F.array(*rows)).alias("r")).select(
+        F.lit(layer).alias("layer"), F.col("r.check").alias("check"), F.col("r.violations").alias("violations")
+    )
+
+
 def check_schema(raw: DataFrame, dim: DataFrame, report: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
-    """Schema match per layer plus column-rule violation counts, one pass per table."""
-    spark = raw.sparkSession
+    """Schema match per layer plus column-rule violation counts, one aggregate per table.
+
+    Schemas are compared from metadata; the counts are lazy one-row aggregates.
+    """
     b = raw.agg(
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(F.col("user_id").isNotNull() & event_day("transaction_date").isNull()).alias("bad_date"),
-    ).first()
+    )
     s = dim.agg(
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(
             (F.col("is_active") & F.col("end_date").isNotNull()) | (~F.col("is_active") & F.col("end_date").isNull())
         ).alias("flag_end"),
         F.count_if(F.col("end_date") < F.col("transaction_date")).alias("end_before_start"),
-    ).first()
+    )
     expected_mrr = cents(
         F.col("total_active_users").cast("decimal(20,0)") * F.col("tier_price").cast("decimal(20,2)")
     )
-    g = report.agg(
-        F.count_if(~F.round("total_mrr", 2).eqNullSafe(expected_mrr)).alias("bad_mrr")
-    ).first()
-    rows = [
-        ("bronze", "schema", _schema_differs(raw, LAYER_SCHEMAS["tier_events"])),
-        ("bronze", "null_user", b["null_user"]),
-        ("bronze", "bad_date", b["bad_date"]),
-        ("silver", "schema", _schema_differs(dim, LAYER_SCHEMAS["user_profiles"])),
-        ("silver", "null_user", s["null_user"]),
-        ("silver", "flag_end", s["flag_end"]),
-        ("silver", "end_before_start", s["end_before_start"]),
-        ("gold", "schema", _schema_differs(report, LAYER_SCHEMAS["mrr_reporting"])),
-        ("gold", "bad_mrr", g["bad_mrr"]),
-    ]
-    return spark.createDataFrame([(l, c, int(v)) for l, c, v in rows], "layer string, check string, violations bigint")
+    g = report.agg(F.count_if(~F.round("total_mrr", 2).eqNullSafe(expected_mrr)).alias("bad_mrr"))
+    return (
+        _layer_rows(b, "bronze", _schema_differs(raw, LAYER_SCHEMAS["tier_events"]), ["null_user", "bad_date"])
+        .unionByName(
+            _layer_rows(
+                s, "silver", _schema_differs(dim, LAYER_SCHEMAS["user_profiles"]), ["null_user", "flag_end", "end_before_start"]
+            )
+        )
+        .unionByName(_layer_rows(g, "gold", _schema_differs(report, LAYER_SCHEMAS["mrr_reporting"]), ["bad_mrr"]))
+    )
 
 
 def check_mrr(dim: DataFrame, report: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
