@@ -88,6 +88,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/tiervault/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the cluster's checkpoint folder so later branches read it once.
+
+    Without a checkpoint folder the plan is returned unchanged (correct, recomputed per use).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def write_part(df: DataFrame, root: str, part: str, *, files: int | None = None) -> str:
     """Write ``df`` as the part ``root/part`` and mark it committed."""
     path = f"{root.rstrip('/')}/{part}"
