@@ -118,24 +118,26 @@ def test_forecast_extends_a_linear_series(spark):
 
 
 def test_propensity_ranks_upgraders_first(spark):
-    """Held-out check: a segment that upgraded in the past scores above one that never did."""
+    """A segment that upgraded early in the past scores above one that never did."""
     rnd = random.Random(3)
     rows, events = [], []
-    for u in range(200):
-        user = f"u{u}"
-        start = D(2025, 1, 1) + dt.timedelta(days=rnd.randrange(0, 200))
+    observed = D(2025, 9, 1)
+    for u in range(240):
+        fresh = u >= 200
+        user = f"fresh{u}" if fresh else f"u{u}"
         channel = "web" if u % 2 else "ios"
-        # web users on Basic upgrade within two weeks; ios users stay put.
-        if channel == "web":
+        start = observed - dt.timedelta(days=rnd.randrange(1, 20)) if fresh else D(2025, 1, 1) + dt.timedelta(days=rnd.randrange(0, 150))
+        if channel == "web" and not fresh:
+            # web subscribers on Basic moved up within two weeks
             rows.append((user, "Basic", start, False, start + dt.timedelta(days=10)))
-            rows.append((user, "Premium", start + dt.timedelta(days=10), u % 4 != 1, None if u % 4 != 1 else start + dt.timedelta(days=40)))
-            if u % 4 == 1:
-                rows.append((user, "Basic", start + dt.timedelta(days=40), True, None))
+            rows.append((user, "Premium", start + dt.timedelta(days=10), True, None))
         else:
             rows.append((user, "Basic", start, True, None))
         events.append((u, user, "Basic", start.isoformat(), channel, None, "f", dt.datetime(2025, 9, 1)))
     history_df = dim(spark, rows)
     raw = spark.createDataFrame(events, "event_id long, user_id string, subscription_tier string, transaction_date string, channel string, rescued_data string, source_file string, ingested_at timestamp")
-    scores = {(r["subscription_tier"], r["channel"], r["prior_spells"]): r["upgrade_probability"] for r in upgrade_propensity_scores(history_df, raw).collect()}
-    assert scores[("Basic", "web", 2)] > scores[("Basic", "ios", 0)]
-    assert all(0.0 <= p <= 1.0 for p in scores.values())
+    scored = upgrade_propensity_scores(history_df, raw, observed_until=observed).where("user_id LIKE 'fresh%'").collect()
+    web = [r["upgrade_probability"] for r in scored if r["channel"] == "web" and r["subscription_tier"] == "Basic"]
+    ios = [r["upgrade_probability"] for r in scored if r["channel"] == "ios" and r["subscription_tier"] == "Basic"]
+    assert web and ios and min(web) > max(ios)
+    assert all(0.0 <= r["upgrade_probability"] <= 1.0 for r in scored)
