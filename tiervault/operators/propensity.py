@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tiervault.functions.pricing import TIER_PRICES, tier_price
 from tiervault.operators.events import valid_events
 from tiervault.operators.history import user_tier_timeline
+from tiervault.sources.storage import cut_lineage
 
 WINDOW_DAYS = 30
 LAST_AGE_WINDOW = 6
@@ -114,8 +115,8 @@ def upgrade_propensity_scores(
         observed_until = dim.agg(
             F.greatest(F.max("transaction_date"), F.max("end_date")).alias("m")
         ).first()["m"]
-    spells = _spells(dim, raw)
-    examples = _examples(dim, spells, observed_until, prices)
+    spells = cut_lineage(_spells(dim, raw))
+    examples = cut_lineage(_examples(dim, spells, observed_until, prices))
 
     overall = examples.agg(F.avg("label").alias("p")).first()["p"] or 0.0
     base = examples.groupBy("subscription_tier", "age_window").agg(
