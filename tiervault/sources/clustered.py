@@ -1,9 +1,14 @@
 """Rewrite a table clustered by one column.
 
 Rows are range-partitioned and sorted on the column, so each output file covers a key range
-disjoint from the others' and readers skip files by their min/max statistics. NULL keys are
-written by a second job into their own files. Without an explicit partition count, adaptive
-execution sizes the ranges from the data and merges only neighbouring ranges.
+disjoint from the others' and readers skip files by their min/max statistics. Without an
+explicit partition count, adaptive execution sizes the ranges from the data and merges only
+neighbouring ranges.
+
+A key with more rows than ``rows_per_file`` would make one task write one huge file, so such
+keys are found with an exact per-key count first and written apart, each spread over several
+files that hold only that key. The list of such keys is bounded by the row count divided by
+``rows_per_file``. NULL keys are also written apart, into their own files.
 """
 
 from __future__ import annotations
@@ -12,8 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_clustered(df: DataFrame, path: str, column: str, *, mode: str = "overwrite") -> None:
+def write_clustered(
+    df: DataFrame, path: str, column: str, *, mode: str = "overwrite", rows_per_file: int = 5_000_000
+) -> None:
     """Write ``df`` to ``path`` with files holding disjoint ranges of ``column``."""
     keyed = df.where(F.col(column).isNotNull())
-    keyed.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode(mode).parquet(path)
+    counts = keyed.groupBy(column).count().where(F.col("count") > rows_per_file)
+    heavy = [(r[column], r["count"]) for r in counts.collect()]
+
+    rest = keyed
+    if heavy:
+        rest = keyed.where(~F.col(column).isin([k for k, _ in heavy]))
+    rest.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode(mode).parquet(path)
+    for key, n in heavy:
+        files = -(-n // rows_per_file)
+        keyed.where(F.col(column) == F.lit(key)).repartition(files).write.mode("append").parquet(path)
     df.where(F.col(column).isNull()).write.mode("append").parquet(path)
