@@ -111,3 +111,18 @@ def test_stream_dedup_keeps_earliest_copy_across_batches(spark, scratch):
     assert picked == [(1, "Basic", "f1"), (2, "Basic", "f1"), (3, "Ultra", "f0")]
     everything = spark.read.parquet(src)
     assert sorted(first_deliveries(everything).collect()) == sorted(got.collect())
+
+
+def test_inferred_types_are_stored_and_reused(spark, scratch):
+    from tiervault.operators.landing import infer_field_types
+    from tiervault.sources.landing import inferred_types, load_inferred_schema
+
+    schema = "file_path string, line_no int, line string, arrived_at timestamp"
+    t = dt.datetime(2026, 1, 1)
+    first = spark.createDataFrame([("f", 1, '{"a": 1, "b": "x", "c": 1.5, "d": true, "e": null}', t), ("f", 2, '{"a": 2, "b": 3}', t), ("f", 3, "junk", t)], schema)
+    got = {r["field"]: (r["spark_type"], r["lines_with_field"]) for r in inferred_types(first, f"{scratch}/schema", infer_field_types).collect()}
+    assert got == {"a": ("bigint", 2), "b": ("string", 2), "c": ("double", 1), "d": ("boolean", 1), "e": ("string", 1)}
+    later = spark.createDataFrame([("g", 1, '{"z": 1}', t)], schema)
+    again = {r["field"] for r in inferred_types(later, f"{scratch}/schema", infer_field_types).collect()}
+    assert again == set(got)
+    assert [f.name for f in load_inferred_schema(spark, f"{scratch}/schema").fields] == sorted(got)

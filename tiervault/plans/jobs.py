@@ -21,7 +21,7 @@ from tiervault.plans.pipeline import utc_today
 from tiervault.sources import storage
 from tiervault.sources.clustered import write_clustered
 from tiervault.sources.spread import spread
-from tiervault.sources.landing import export_jsonl, read_exported, store_inferred_types, load_inferred_types
+from tiervault.sources.landing import export_jsonl, inferred_types, read_exported
 from tiervault.sources.storage import SnapshotStore
 from tiervault.sources.tables import DIMENSION, RAW_EVENTS, read_table
 from tiervault.streaming.dedup import stream_first_deliveries
@@ -143,10 +143,7 @@ def landing_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Field types inferred once and stored; a second call reads the stored table."""
     location = storage.scratch_dir(spark, "schema")
-    stored = load_inferred_types(spark, location)
-    if stored is not None:
-        return stored
-    return store_inferred_types(landing.infer_field_types(_lines(spark, lake_dir)), location)
+    return inferred_types(_lines(spark, lake_dir), location, landing.infer_field_types)
 
 
 # Dimension -------------------------------------------------------------------------------
