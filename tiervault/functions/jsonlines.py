@@ -104,11 +104,7 @@ def _variant_type(v: Column) -> Column:
 
 def variant_text(v: Column) -> Column:
     """A JSON value as text: strings unquoted and exact, other values as JSON, null as NULL."""
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(_variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
+    return F.try_variant_get(v, "$", "string")
 
 
 def variant_whole_number(v: Column) -> Column:
@@ -166,14 +162,14 @@ def parse_event_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
         F.col("__obj"),
         *[F.col("__obj").getItem(k).alias(f"__v_{k}") for k in DECLARED_FIELDS],
     )
-    ok = F.col("__obj").isNotNull()
+    # A line that is not an object has a NULL object, so every field below is NULL for it.
     return values.select(
-        F.when(ok, variant_whole_number(F.col("__v_event_id"))).cast("bigint").alias("event_id"),
-        F.when(ok, variant_text(F.col("__v_user_id"))).alias("user_id"),
-        F.when(ok, variant_text(F.col("__v_subscription_tier"))).alias("subscription_tier"),
-        F.when(ok, variant_text(F.col("__v_transaction_date"))).alias("transaction_date"),
-        F.when(ok, variant_text(F.col("__v_channel"))).alias("channel"),
-        F.when(ok, rescued_fields(F.col("__obj"))).otherwise(F.col(line)).alias("rescued_data"),
+        variant_whole_number(F.col("__v_event_id")).cast("bigint").alias("event_id"),
+        variant_text(F.col("__v_user_id")).alias("user_id"),
+        variant_text(F.col("__v_subscription_tier")).alias("subscription_tier"),
+        variant_text(F.col("__v_transaction_date")).alias("transaction_date"),
+        variant_text(F.col("__v_channel")).alias("channel"),
+        F.when(F.col("__obj").isNotNull(), rescued_fields(F.col("__obj"))).otherwise(F.col(line)).alias("rescued_data"),
         *keep,
     )
 
