@@ -98,11 +98,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
-def write_part(df: DataFrame, root: str, part: str, *, files: int | None = None) -> str:
+def write_part(
+    df: DataFrame, root: str, part: str, *, files: int | None = None, partition_by: str | None = None
+) -> str:
     """Write ``df`` as the part ``root/part`` and mark it committed."""
     path = f"{root.rstrip('/')}/{part}"
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     write_text(df.sparkSession, f"{path}/{MARKER}", "")
     return path
 
@@ -136,10 +141,11 @@ class SnapshotStore:
     never see a half-written version: the previous one stays current until then.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def _all_versions(self) -> list[int]:
         out = []
@@ -171,7 +177,7 @@ class SnapshotStore:
         if v is None:
             return None
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path(v))
+            return self.spark.read.schema(self.schema).option("basePath", self.path(v)).parquet(self.path(v))
         except Exception as exc:
             raise TableUnreadable(f"cannot read {self.path(v)}") from exc
 
@@ -180,5 +186,5 @@ class SnapshotStore:
         if version is None:
             existing = self._all_versions()
             version = existing[-1] + 1 if existing else 0
-        write_part(df, self.root, f"v={version}")
+        write_part(df, self.root, f"v={version}", partition_by=self.partition_by)
         return version
