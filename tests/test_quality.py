@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tiervault.operators import quality
 from tiervault.operators.revenue import mrr_report
-from tiervault.sources.tables import COMMITTED_FILES, DIMENSION, RAW_EVENTS, REPORT
+from tiervault.sources.tables import COMMITTED_FILES, DIMENSION, RAW_EVENTS
 
 D = dt.date
 T0 = dt.datetime(2026, 1, 5)

@@ -24,10 +24,6 @@ def with_event_day(raw: DataFrame, name: str = "event_date") -> DataFrame:
     return raw.withColumn(name, event_day("transaction_date"))
 
 
-def is_valid_event() -> Column:
-    return F.col("user_id").isNotNull() & event_day("transaction_date").isNotNull()
-
-
 def valid_events(raw: DataFrame) -> DataFrame:
     """Valid raw events, with their day as ``event_date``."""
     return with_event_day(raw).where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
