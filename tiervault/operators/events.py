@@ -29,30 +29,32 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return with_event_day(raw).where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
 
 
-def _candidates(valid: DataFrame) -> DataFrame:
-    return valid.select("user_id", "event_date", "event_id", "subscription_tier")
+def _candidates(valid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return valid.select("user_id", "event_date", "event_id", "subscription_tier", *carry)
 
 
-def latest_from_candidates(candidates: DataFrame) -> DataFrame:
+def latest_from_candidates(candidates: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest event per user among rows ``(user_id, event_date, event_id, subscription_tier)``.
 
     ``max`` over a struct orders by its fields left to right with NULL lowest, which is the
-    latest-event order; the aggregate runs partially on each input partition first.
+    latest-event order; the aggregate runs partially on each input partition first. ``carry``
+    names further columns taken from the same event (they only order exact ties).
     """
     best = candidates.groupBy("user_id").agg(
-        F.max(F.struct("event_date", "event_id", "subscription_tier")).alias("best")
+        F.max(F.struct("event_date", "event_id", "subscription_tier", *carry)).alias("best")
     )
     return best.select(
         "user_id",
         F.col("best.event_id").alias("event_id"),
         F.col("best.subscription_tier").alias("subscription_tier"),
         F.col("best.event_date").alias("transaction_date"),
+        *[F.col(f"best.{c}").alias(c) for c in carry],
     )
 
 
-def latest_per_user(raw: DataFrame) -> DataFrame:
-    """One row per user with a valid event: its latest ``event_id``, tier and date."""
-    return latest_from_candidates(_candidates(valid_events(raw)))
+def latest_per_user(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user with a valid event: its latest ``event_id``, tier, date and ``carry``."""
+    return latest_from_candidates(_candidates(valid_events(raw), carry), carry)
 
 
 def fold_latest(previous: DataFrame | None, new_raw: DataFrame) -> DataFrame:
