@@ -40,7 +40,7 @@ def test_half_written_version_is_ignored(spark, scratch):
 def test_refresh_over_corrupt_current_fails_and_keeps_it(spark, scratch):
     store = SnapshotStore(spark, scratch, DIMENSION)
     v = store.write(dim(spark, ROWS))
-    for f in glob.glob(os.path.join(local(store.path(v)), "*.parquet")):
+    for f in glob.glob(os.path.join(local(store.data_path(v)), "*.parquet")):
         with open(f, "wb") as fh:
             fh.write(b"not a parquet file")  # deliberately corrupted data file for the test
     events = spark.createDataFrame([(1, "u", "Premium", "2026-02-01")], "event_id long, user_id string, subscription_tier string, transaction_date string")

@@ -25,7 +25,7 @@ def replay_daily_refreshes(spark: SparkSession, raw: DataFrame, work_dir: str) -
     staged_path = f"{work_dir.rstrip('/')}/raw_by_ingest_day"
     cols = ["event_id", "user_id", "subscription_tier", "transaction_date", "ingested_at"]
     staged = raw.select(*cols).withColumn("ingest_day", utc_day("ingested_at"))
-    staged.write.mode("overwrite").partitionBy("ingest_day").parquet(staged_path)
+    staged.write.partitionBy("ingest_day").parquet(staged_path)
     by_day = spark.read.parquet(staged_path)
 
     days = [r["ingest_day"] for r in by_day.select("ingest_day").distinct().orderBy("ingest_day").collect()]

@@ -23,7 +23,7 @@ from tiervault.sources.clustered import write_clustered
 from tiervault.sources.spread import spread
 from tiervault.sources.landing import export_jsonl, inferred_types, read_exported
 from tiervault.sources.storage import SnapshotStore
-from tiervault.sources.tables import DIMENSION, RAW_EVENTS, read_table
+from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, read_table
 from tiervault.streaming.dedup import stream_first_deliveries
 
 # Default past day for the as-of jobs: the end of the third quarter of 2025.
@@ -56,7 +56,7 @@ def latest_tier_per_user(spark: SparkSession, lake_dir: str) -> DataFrame:
 def bronze_invalid_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Raw rows that can never enter the dimension, written to a quarantine table."""
     path = storage.scratch_dir(spark, "quarantine") + "/tier_events_invalid"
-    events.invalid_events(_raw(spark, lake_dir)).write.mode("overwrite").parquet(path)
+    events.invalid_events(_raw(spark, lake_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -128,7 +128,7 @@ def _committed(spark, lake_dir):
 def landing_malformed_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Malformed lines of pending files, written to a side table next to the raw table."""
     path = storage.scratch_dir(spark, "bronze") + "/_quarantine/landing_lines"
-    landing.malformed_lines(_lines(spark, lake_dir), _committed(spark, lake_dir)).write.mode("overwrite").parquet(path)
+    landing.malformed_lines(_lines(spark, lake_dir), _committed(spark, lake_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -243,11 +243,11 @@ def active_users_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def gold_mrr_report(spark: SparkSession, lake_dir: str, report_date=None) -> DataFrame:
-    """The revenue report, overwritten in the report table clustered by tier."""
-    path = storage.scratch_dir(spark, "gold") + "/mrr_reporting"
+    """The revenue report, published as the report table's new version, clustered by tier."""
+    store = SnapshotStore(spark, storage.scratch_dir(spark, "gold") + "/mrr_reporting", REPORT)
     report = revenue.mrr_report(_dim(spark, lake_dir), report_date or utc_today())
-    write_clustered(report, path, "subscription_tier")
-    return spark.read.parquet(path)
+    store.write(report, writer=lambda df, path: write_clustered(df, path, "subscription_tier"))
+    return store.read()
 
 
 def report_preview(spark: SparkSession, lake_dir: str, report_date=None) -> DataFrame:

@@ -5,7 +5,8 @@ Steps, in order, each stopping the run when it fails and leaving earlier outputs
 1. ingest pending landing files into the raw folder and log them;
 2. refresh the tier dimension from all raw events, old and new, as a new snapshot (an
    unreadable current snapshot fails the step instead of starting over);
-3. overwrite the revenue report, clustered by tier;
+3. publish the revenue report as the report table's new version (readers see only the
+   newest complete one, so it replaces the old report), clustered by tier;
 4. validate every layer, failing the run when one cannot be read.
 """
 
@@ -23,7 +24,7 @@ from tiervault.operators.revenue import mrr_report
 from tiervault.operators.scd2 import refresh_from_events
 from tiervault.sources.clustered import write_clustered
 from tiervault.sources.storage import SnapshotStore
-from tiervault.sources.tables import DIMENSION
+from tiervault.sources.tables import DIMENSION, REPORT
 from tiervault.streaming.ingest import IngestPaths, run_ingest
 
 
@@ -79,14 +80,18 @@ def run_pipeline(
     store = SnapshotStore(spark, paths.dimension, DIMENSION)
     store.write(refresh_from_events(store.read(), raw))
 
-    write_clustered(mrr_report(store.read(), report_date, prices), paths.report, "subscription_tier")
+    reports = SnapshotStore(spark, paths.report, REPORT)
+    reports.write(
+        mrr_report(store.read(), report_date, prices),
+        writer=lambda df, path: write_clustered(df, path, "subscription_tier"),
+    )
 
     validate_layers(
         spark,
         {
             "bronze": lambda: raw,
             "silver": lambda: store.read(),
-            "gold": lambda: spark.read.parquet(paths.report),
+            "gold": lambda: reports.read(),
         },
     )
-    return spark.read.parquet(paths.report)
+    return reports.read()

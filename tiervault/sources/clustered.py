@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_clustered(
-    df: DataFrame, path: str, column: str, *, mode: str = "overwrite", rows_per_file: int = 5_000_000
-) -> None:
-    """Write ``df`` to ``path`` with files holding disjoint ranges of ``column``."""
+def write_clustered(df: DataFrame, path: str, column: str, *, rows_per_file: int = 5_000_000) -> None:
+    """Write ``df`` into the new folder ``path`` with files holding disjoint ranges of ``column``."""
     keyed = df.where(F.col(column).isNotNull())
     counts = keyed.groupBy(column).count().where(F.col("count") > rows_per_file)
     heavy = [(r[column], r["count"]) for r in counts.collect()]
@@ -28,7 +26,7 @@ def write_clustered(
     rest = keyed
     if heavy:
         rest = keyed.where(~F.col(column).isin([k for k, _ in heavy]))
-    rest.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode(mode).parquet(path)
+    rest.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode("errorifexists").parquet(path)
     for key, n in heavy:
         files = -(-n // rows_per_file)
         keyed.where(F.col(column) == F.lit(key)).repartition(files).write.mode("append").parquet(path)

@@ -3,9 +3,11 @@
 Plain Parquet has no transaction log, so this module keeps two conventions, both through the
 Hadoop FileSystem API so they work on any cluster store:
 
-- A *part* is a subfolder written by one Spark job, then marked with a ``_COMMITTED`` file.
-  Readers take marked parts only, so a job that dies mid-write leaves nothing visible, and a
-  rerun of the same part overwrites its own half-written files.
+- A *part* is a subfolder such as ``batch=<n>`` or ``v=<n>``. Each write of a part goes to a
+  fresh ``attempt=<time>-<id>`` folder inside it and is then marked complete by an empty
+  ``_COMMITTED.<attempt>`` file. Readers take the newest marked attempt, so a job that dies
+  mid-write leaves nothing visible, a retried part never touches the files of an earlier
+  attempt, and nothing is ever overwritten or deleted.
 - A *snapshot store* keeps successive complete versions of a table as parts named
   ``v=<n>``; the current version is the highest marked one.
 
@@ -15,13 +17,17 @@ The scratch area for job outputs lives under the cluster's ``spark.checkpoint.di
 from __future__ import annotations
 
 import re
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MARKER = "_COMMITTED"
 
+Writer = Callable[[DataFrame, str], None]
+
 
 class TableUnreadable(RuntimeError):
     """A table exists but its current version cannot be read."""
@@ -98,36 +104,71 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
+def _list(spark: SparkSession, path: str):
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return list(fs.listStatus(p))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files directly under ``path``."""
+    return sorted(st.getPath().getName() for st in _list(spark, path) if not st.isDirectory())
+
+
+def committed_attempt(spark: SparkSession, part_path: str) -> str | None:
+    """The newest completed attempt folder of a part, or None when it has none."""
+    marks = [n[len(MARKER) + 1 :] for n in list_files(spark, part_path) if n.startswith(MARKER + ".")]
+    return max(marks) if marks else None
+
+
+def _default_writer(partition_by: str | None) -> Writer:
+    def write(df: DataFrame, path: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+
+    return write
+
+
 def write_part(
-    df: DataFrame, root: str, part: str, *, files: int | None = None, partition_by: str | None = None
+    df: DataFrame,
+    root: str,
+    part: str,
+    *,
+    files: int | None = None,
+    partition_by: str | None = None,
+    writer: Writer | None = None,
 ) -> str:
-    """Write ``df`` as the part ``root/part`` and mark it committed."""
-    path = f"{root.rstrip('/')}/{part}"
+    """Write ``df`` as a new attempt of the part ``root/part``, mark it, return its folder."""
+    part_path = f"{root.rstrip('/')}/{part}"
+    attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{part_path}/{attempt}"
     out = df.coalesce(files) if files else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    write_text(df.sparkSession, f"{path}/{MARKER}", "")
+    (writer or _default_writer(partition_by))(out, path)
+    write_text(df.sparkSession, f"{part_path}/{MARKER}.{attempt}", "")
     return path
 
 
 def committed_parts(spark: SparkSession, root: str) -> list[str]:
-    """Names of the marked parts under ``root``."""
-    fs, _ = _fs(spark, root)
-    names = []
-    for name in list_dirs(spark, root):
-        if fs.exists(_jvm_path(spark, f"{root.rstrip('/')}/{name}/{MARKER}")):
-            names.append(name)
-    return names
+    """Names of the parts under ``root`` that have a completed attempt."""
+    return [name for name in list_dirs(spark, root) if committed_attempt(spark, f"{root.rstrip('/')}/{name}")]
+
+
+def part_data_path(spark: SparkSession, root: str, part: str) -> str | None:
+    """Folder of the completed attempt of ``root/part``."""
+    part_path = f"{root.rstrip('/')}/{part}"
+    attempt = committed_attempt(spark, part_path)
+    return None if attempt is None else f"{part_path}/{attempt}"
 
 
 def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
     """Union of the committed parts under ``root`` (an empty table when there are none)."""
     names = committed_parts(spark, root) if parts is None else parts
-    if not names:
+    paths = [p for p in (part_data_path(spark, root, n) for n in names) if p]
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [f"{root.rstrip('/')}/{n}" for n in names]
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -165,8 +206,13 @@ class SnapshotStore:
         return vs[-1] if vs else None
 
     def path(self, version: int) -> str:
+        """The folder of version ``version`` (its attempts live inside)."""
         return f"{self.root}/v={version}"
 
+    def data_path(self, version: int) -> str | None:
+        """The folder holding the completed files of version ``version``."""
+        return part_data_path(self.spark, self.root, f"v={version}")
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or current complete version; None when the table has none.
 
@@ -176,15 +222,22 @@ class SnapshotStore:
         v = self.current_version() if version is None else version
         if v is None:
             return None
+        path = self.data_path(v)
+        if path is None:
+            return None
         try:
-            return self.spark.read.schema(self.schema).option("basePath", self.path(v)).parquet(self.path(v))
+            return self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
         except Exception as exc:
             raise TableUnreadable(f"cannot read {self.path(v)}") from exc
 
-    def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new complete version (the next number unless given)."""
+    def write(self, df: DataFrame, version: int | None = None, writer: Writer | None = None) -> int:
+        """Write ``df`` as a new complete version (the next number unless given).
+
+        ``writer(df, folder)`` may lay the files out differently (for example clustered); it
+        must write into the new folder it is given.
+        """
         if version is None:
             existing = self._all_versions()
             version = existing[-1] + 1 if existing else 0
-        write_part(df, self.root, f"v={version}", partition_by=self.partition_by)
+        write_part(df, self.root, f"v={version}", partition_by=self.partition_by, writer=writer)
         return version
