@@ -24,3 +24,11 @@ def test_latest_event_aggregates_before_the_shuffle(spark):
 def test_refresh_does_not_broadcast_unbounded_sides_by_hint(spark):
     p = plan(jobs.refreshed_mrr_report(spark, lake("sf0.001")))
     assert "BroadcastHint" not in p
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from tiervault.__main__ import job_names, main
+
+    assert "gold_mrr_report" in job_names() and "utc_today" not in job_names()
+    assert main(["mrr_as_of_date", lake("sf0.001"), "--show", "3"]) == 0
+    assert "report_date" in capsys.readouterr().out
