@@ -126,3 +126,10 @@ def test_inferred_types_are_stored_and_reused(spark, scratch):
     again = {r["field"] for r in inferred_types(later, f"{scratch}/schema", infer_field_types).collect()}
     assert again == set(got)
     assert [f.name for f in load_inferred_schema(spark, f"{scratch}/schema").fields] == sorted(got)
+
+
+def test_empty_landing_folder_appends_nothing(spark, scratch):
+    p = paths_for(scratch)
+    os.makedirs(local(p.landing_dir), exist_ok=True)
+    assert run_ingest(spark, p).count() == 0
+    assert read_log(spark, p).count() == 0
