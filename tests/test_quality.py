@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 1, 5)
 
 
 def layers(spark):
+    """Three small consistent layers, made up for the tests."""
     raw = spark.createDataFrame(
         [
             (1, "a", "Basic", "2026-01-01", "web", None, "f1", T0),
