@@ -61,34 +61,42 @@ def bronze_invalid_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def bronze_duplicate_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Event ids delivered more than once, with copy and file counts and whether copies agree."""
     return events.duplicate_events(_raw(spark, lake_dir))
 
 
 def bronze_late_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Valid raw events ingested after a newer event of the same user, and how late they are."""
     return events.late_events(_raw(spark, lake_dir))
 
 
 def latest_date_tier_conflicts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users whose latest day names several tiers, with the tier the tie-break picks."""
     return events.latest_date_conflicts(_raw(spark, lake_dir))
 
 
 def tier_value_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every tier spelling in the raw events, its rows and users, and its canonical tier."""
     return events.tier_value_profile(_raw(spark, lake_dir))
 
 
 def daily_events_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Valid raw events per day and tier: rows, distinct event ids and distinct users."""
     return events.daily_events_by_tier(_raw(spark, lake_dir))
 
 
 def channel_mix_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Distinct valid events per tier and channel, and each channel's share of its tier."""
     return events.channel_mix_by_tier(_raw(spark, lake_dir))
 
 
 def approx_distinct_users_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Sketch-estimated distinct users per tier text over valid raw events."""
     return events.approx_distinct_users_by_tier(_raw(spark, lake_dir))
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Approximate p50/p95/p99 hours from event day to ingestion, per channel."""
     return events.approx_ingest_lag_quantiles(_raw(spark, lake_dir))
 
 
@@ -133,10 +141,12 @@ def landing_malformed_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def landing_file_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per landing file: line counts by kind, whether it is committed, and its arrival."""
     return landing.file_inventory(_lines(spark, lake_dir), _committed(spark, lake_dir))
 
 
 def landing_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Fields of landing objects outside the raw table's columns: lines, files, first arrival."""
     return landing.schema_drift(_lines(spark, lake_dir))
 
 
@@ -178,50 +188,62 @@ def silver_backfill_replay(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def scd2_changed_users(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Active spells whose tier differs from the user's latest valid raw event."""
     return scd2.changed_users(_dim(spark, lake_dir), events.latest_per_user(_raw(spark, lake_dir)))
 
 
 def scd2_new_users(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users with a valid raw event and no row in the dimension yet."""
     return scd2.new_users(_dim(spark, lake_dir), events.latest_per_user(_raw(spark, lake_dir)))
 
 
 def silver_orphan_keys(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users whose history has no active spell, with their last spell."""
     return history.orphan_keys(_dim(spark, lake_dir))
 
 
 def silver_interval_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Dimension rows breaking the type-2 laws, one row per failed check."""
     return history.interval_violations(_dim(spark, lake_dir))
 
 
 def tier_as_of_date(spark: SparkSession, lake_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's tier on a past day (default 2025-09-30) from the history."""
     return history.tier_as_of(_dim(spark, lake_dir), as_of)
 
 
 def mrr_as_of_date(spark: SparkSession, lake_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The revenue report recomputed for a past day (default 2025-09-30) from the history."""
     return revenue.mrr_as_of(_dim(spark, lake_dir), as_of)
 
 
 def monthly_mrr_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Revenue by tier at every month end across the history."""
     return history.monthly_mrr_history(_dim(spark, lake_dir))
 
 
 def tier_transition_matrix(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Tier moves per month, counted from pairs of consecutive spells."""
     return history.tier_transition_matrix(_dim(spark, lake_dir))
 
 
 def mrr_movements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """New, expansion and contraction revenue per month from the history."""
     return history.mrr_movements(_dim(spark, lake_dir))
 
 
 def spell_duration_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Closed spells per tier: count, mean and longest length in days."""
     return history.spell_duration_by_tier(_dim(spark, lake_dir))
 
 
 def approx_spell_length_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 closed-spell lengths per tier."""
     return history.approx_spell_length_quantiles(_dim(spark, lake_dir))
 
 
 def user_tier_timeline(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each user's spells numbered in time order, with their lengths."""
     return history.user_tier_timeline(_dim(spark, lake_dir))
 
 
@@ -239,6 +261,7 @@ def mrr_forecast(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def active_users_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current subscribers per exact tier text."""
     return revenue.active_users_by_tier(_dim(spark, lake_dir))
 
 
@@ -251,6 +274,7 @@ def gold_mrr_report(spark: SparkSession, lake_dir: str, report_date=None) -> Dat
 
 
 def report_preview(spark: SparkSession, lake_dir: str, report_date=None) -> DataFrame:
+    """The first twenty rows of today's revenue report in tier order."""
     return revenue.report_preview(revenue.mrr_report(_dim(spark, lake_dir), report_date or utc_today()))
 
 
@@ -270,16 +294,19 @@ def layer_validation_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def check_layer_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Count reconciliation across raw events, file log, dimension and report."""
     return quality.check_counts(
         _raw(spark, lake_dir), _committed(spark, lake_dir), _dim(spark, lake_dir), read_table(spark, lake_dir, "mrr_reporting")
     )
 
 
 def check_schema_integrity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Schema match and column-rule violation counts per layer."""
     return quality.check_schema(_raw(spark, lake_dir), _dim(spark, lake_dir), read_table(spark, lake_dir, "mrr_reporting"))
 
 
 def check_mrr_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Revenue recomputed from the dimension against the published report, per tier."""
     return quality.check_mrr(_dim(spark, lake_dir), read_table(spark, lake_dir, "mrr_reporting"))
 
 
