@@ -113,3 +113,22 @@ def test_priced_total_rounds_half_up(spark):
     df = spark.createDataFrame([(3, "Premium"), (1999999, "Ultra"), (7, "Basic")], "n long, t string")
     got = [r["x"] for r in df.select(priced_total("n", "t").alias("x")).collect()]
     assert got == [59.97, 59979970.01, 69.93]
+
+
+def test_day_and_lag_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tiervault.functions import hours_since_day_start, utc_day
+
+    instant = dt.datetime(2026, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant, dt.date(2026, 1, 1))], "ts timestamp, d date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_day("ts").alias("day"), hours_since_day_start("ts", "d").alias("lag")).first()
+            results.append((row["day"], row["lag"]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results == [(dt.date(2026, 1, 1), 23.5)] * 3
