@@ -32,3 +32,11 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert "gold_mrr_report" in job_names() and "utc_today" not in job_names()
     assert main(["mrr_as_of_date", lake("sf0.001"), "--show", "3"]) == 0
     assert "report_date" in capsys.readouterr().out
+
+
+def test_no_job_plans_a_cross_product(spark):
+    from tiervault.__main__ import job_names
+
+    for name in job_names():
+        p = plan(getattr(jobs, name)(spark, lake("sf0.001")))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, name
