@@ -20,8 +20,9 @@ def _state(links: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked node with the smallest node it can reach, itself included: node, component.
+    """Each linked node with the smallest node it can reach: node, component.
 
+    The smallest node of a component has no row of its own.
     ``links`` has the columns a and b, in either order; links of a node to itself and links with a
     NULL are ignored. Every step hangs each node's neighbours on the smallest of them, first the
     larger ones and then the smaller, until every component is a star. The number of steps grows

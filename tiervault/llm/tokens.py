@@ -17,7 +17,7 @@ from tiervault.llm.textblock import TextBlock
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: A worker keeps the ids of at most this many pieces.
-MAX_PIECES = 2_000_000
+MAX_PIECES = 1_200_000
 _PIECES_AT_ONCE = 5000
 
 #: The pattern of tokenizers that drop white space and take runs of letters, digits and other marks.
