@@ -120,7 +120,7 @@ class Automaton:
                 seen[t, at] = state
             inner = at < LANES - 1
             at, state = at[inner] + 1, state[inner]
-        step, lane = np.nonzero((self.accepts != 0)[seen // self.width])
+        step, lane = np.nonzero(np.repeat(self.accepts != 0, self.width)[seen])
         return np.sort(lane * steps + step)
 
     def matches(self, data: bytes, least_tail: int = 1) -> list[tuple[int, int]]:

@@ -110,7 +110,7 @@ def line_quality(text: Column, model: LineModel | None) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.score(b) if model else np.full(b.n, 0.5) for b in text_blocks(texts, 4 << 20)]
+        parts = [model.score(b) if model else np.full(b.n, 0.5) for b in text_blocks(texts, 1 << 20)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ SMALL_NODE = 256
 #: A block holds at most about this many documents and shingles.
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1 << 20
+COMPARED_BYTES = 2 << 20
 
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, MINWISE_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -168,6 +170,17 @@ def _compared(members: DataFrame, size: int, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            """Whole tasks, a few megabytes of text at a time."""
+            task = rows.column("task").to_numpy()
+            ends = [*(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
+            size = np.concatenate([[0], np.cumsum(pc.binary_length(rows.column("text")).fill_null(0).to_numpy())])
+            begin = 0
+            for end, following in zip(ends, [*ends[1:], None]):
+                if following is None or size[following] - size[begin] > COMPARED_BYTES:
+                    yield links_within(rows.slice(begin, end - begin))
+                    begin = end
+
+        def links_within(rows: pa.Table) -> pa.RecordBatch:
             task = rows.column("task").to_numpy()
             ids = rows.column("doc_id").to_numpy()
             parts = [shingle_sets(block, size) for block in text_blocks(rows.column("text").combine_chunks())]
@@ -179,7 +192,7 @@ def _compared(members: DataFrame, size: int, percent: int) -> DataFrame:
                 if b - a > 1:
                     links += _stars(h[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], ids[a:b], percent)
             pairs = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
         waiting: list[pa.RecordBatch] = []
         for batch in batches:

@@ -169,7 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
 
         for batch in batches:
             keys, key_type, k = batch.column(0).to_pylist(), batch.column(0).type, 0
-            for block in text_blocks(batch.column(1), 1 << 20):
+            for block in text_blocks(batch.column(1)):
                 ids, bounds = encode.encode(block)
                 ids = np.insert(ids, bounds[1:], end_id)
                 stream.add(keys[k : k + block.n], ids, bounds + np.arange(block.n + 1))

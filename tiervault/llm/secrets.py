@@ -51,7 +51,7 @@ class Scanner:
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """Per text (kind, start, end) in code points, by start and then by the order of the rules."""
         out: list[list[tuple[str, int, int]]] = []
-        for block in text_blocks(texts, 4 << 20):
+        for block in text_blocks(texts, 2 << 20):
             found: list[list[tuple[str, int, int]]] = [[] for _ in range(block.n)]
             hits = np.searchsorted(block.starts, self.all.ends(block.data), side="right") - 1
             for k in np.unique(hits).tolist():

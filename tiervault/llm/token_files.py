@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{root}/{name}.ids")
             keys.append(batch.column(0))
-            for block in text_blocks(batch.column(1), 1 << 20):
+            for block in text_blocks(batch.column(1)):
                 ids, bounds = encode.encode(block)
                 out.write(np.insert(ids, bounds[1:], end_id).astype(width).tobytes())
                 sizes.append(np.diff(bounds) + 1)

@@ -18,7 +18,8 @@ from tiervault.llm.textblock import TextBlock
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: A worker keeps the ids of at most this many pieces.
 MAX_PIECES = 1_200_000
-_PIECES_AT_ONCE = 5000
+_PIECES_AT_ONCE = 1000
+_RECENT_PIECES = 50_000
 
 #: The pattern of tokenizers that drop white space and take runs of letters, digits and other marks.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -62,10 +63,11 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slot_of: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.start = np.zeros(1 << 16, np.int64)
-        self.used = 0
+        self.pieces, self.slot = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # hashes in order, and their slots
+        self.recent: dict[int, int] = {}
+        self.ids = np.zeros(1 << 16, np.uint16 if len(self.ends_word) <= 1 << 16 else np.uint32)
+        self.start = np.zeros(1 << 16, np.int32)
+        self.count = self.used = 0
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of the block, and where each text's ids begin (``n + 1`` positions)."""
@@ -80,19 +82,35 @@ class Encoder:
         piece = kind[starts] != _SPACE
         starts, ends = starts[piece], ends[piece]
         hashes, sample, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        slots = self._slots(hashes.tolist(), data, starts[sample], ends[sample])[which]
-        begin = self.start[slots]
+        slots = self._slots(hashes, data, starts[sample], ends[sample])[which]
+        begin = self.start[slots].astype(np.int64)
         length = self.start[slots + 1] - begin
         before = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.repeat(begin - before[:-1], length) + np.arange(before[-1])]
+        ids = self.ids[np.repeat(begin - before[:-1], length) + np.arange(before[-1])].astype(np.uint32)
         return ids, before[np.append(np.searchsorted(starts, block.starts), len(starts))]
 
-    def _slots(self, hashes: list[int], data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _slots(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where the ids of each piece are kept; unknown pieces are encoded first."""
-        if len(self.slot_of) + len(hashes) > MAX_PIECES:
+        if self.count + len(hashes) > MAX_PIECES:
             self._forget()
-        new = [k for k, h in enumerate(hashes) if h not in self.slot_of]
-        pieces = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+        found = np.full(len(hashes), -1, np.int64)
+        if len(self.pieces):
+            at = np.minimum(np.searchsorted(self.pieces, hashes), len(self.pieces) - 1)
+            found = np.where(self.pieces[at] == hashes, self.slot[at], -1)
+        rest_at = np.flatnonzero(found < 0)
+        found[rest_at] = [self.recent.get(h, -1) for h in hashes[rest_at].tolist()]
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            self._learn(hashes[new].tolist(), data, starts[new], ends[new])
+            found[new] = [self.recent[h] for h in hashes[new].tolist()]
+        if len(self.recent) > _RECENT_PIECES:
+            order = np.argsort(merged := np.append(self.pieces, np.fromiter(self.recent, np.uint64)), kind="stable")
+            self.slot = np.append(self.slot, np.fromiter(self.recent.values(), np.int32))[order]
+            self.pieces, self.recent = merged[order], {}
+        return found
+
+    def _learn(self, hashes: list[int], data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        pieces = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
         words = [k for k, p in enumerate(pieces) if p.isalpha()]
         rest = [k for k, p in enumerate(pieces) if not p.isalpha()]
         for k in range(0, len(words), _PIECES_AT_ONCE):
@@ -102,26 +120,25 @@ class Encoder:
             if len(bounds) != len(part) + 1:  # a letter whose lower case is several characters
                 rest += part
                 continue
-            self._keep([hashes[new[i]] for i in part], ids, np.diff(bounds))
+            self._keep([hashes[i] for i in part], ids, np.diff(bounds))
         for k in range(0, len(rest), _PIECES_AT_ONCE):
             part = rest[k : k + _PIECES_AT_ONCE]
             ids, bounds = _joined([np.array(e.ids, np.uint32) for e in self._encode([pieces[i] for i in part])])
-            self._keep([hashes[new[i]] for i in part], ids, np.diff(bounds))
-        return np.fromiter(map(self.slot_of.__getitem__, hashes), np.int64, len(hashes))
+            self._keep([hashes[i] for i in part], ids, np.diff(bounds))
 
     def _encode(self, texts: list[str]):
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _keep(self, hashes: list[int], ids: np.ndarray, counts: np.ndarray) -> None:
-        n, end = len(self.slot_of), self.used + len(ids)
+        n, end = self.count, self.used + len(ids)
         if end > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), np.uint32)])
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), self.ids.dtype)])
         if n + len(hashes) >= len(self.start):
-            self.start = np.concatenate([self.start, np.zeros(max(len(hashes), len(self.start)) + 1, np.int64)])
+            self.start = np.concatenate([self.start, np.zeros(max(len(hashes), len(self.start)) + 1, np.int32)])
         self.ids[self.used : end] = ids
         self.start[n + 1 : n + 1 + len(hashes)] = self.used + np.cumsum(counts)
-        self.slot_of.update(zip(hashes, range(n, n + len(hashes))))
-        self.used = end
+        self.recent.update(zip(hashes, range(n, n + len(hashes))))
+        self.count, self.used = n + len(hashes), end
 
 
 def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +151,7 @@ _encoders: dict[int, Encoder] = {}
 
 def encoder(tokenizer_json: str) -> Encoder:
     """This worker's encoder for a tokenizer, kept from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders.clear()
