@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiervault.functions import event_columns, event_day, line_kind, priced_total, tier_price
+from tiervault.functions.jsonlines import with_line_kind
 
 
 def one(spark, col, value, schema="v string"):
@@ -132,3 +133,8 @@ def test_day_and_lag_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results == [(dt.date(2026, 1, 1), 23.5)] * 3
+
+
+def test_only_standard_json_is_an_object(spark):
+    lines = spark.createDataFrame([("{'event_id': 1}",), ('{"a": NaN}',), ('{"a": 1}',)], "line string")
+    assert [r["kind"] for r in with_line_kind(lines).collect()] == ["malformed", "malformed", "object"]

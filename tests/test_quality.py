@@ -60,7 +60,7 @@ def test_layer_report_keeps_going_after_a_failure(spark):
         return spark.read.parquet("/nonexistent/gold")
 
     rep, failed = quality.layer_report(spark, {"bronze": lambda: raw, "silver": lambda: dim, "gold": broken})
-    assert failed == ["gold"]
+    assert list(failed) == ["gold"] and "nonexistent" in str(failed["gold"])
     rows = {(r["layer"], r["metric"]): (r["status"], r["value"]) for r in rep.collect()}
     assert rows == {
         ("bronze", "rows"): ("SUCCESS", 2),
@@ -72,6 +72,6 @@ def test_layer_report_keeps_going_after_a_failure(spark):
     try:
         quality.validate_layers(spark, {"bronze": lambda: raw, "gold": broken})
     except quality.LayerCheckFailed as exc:
-        assert exc.failed == ["gold"]
+        assert exc.failed == ["gold"] and exc.__cause__ is exc.causes["gold"]
     else:
         raise AssertionError("a failed layer must fail the run")

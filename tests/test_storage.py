@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tiervault.operators.scd2 import refresh_from_events
+from tiervault.sources import storage
 from tiervault.sources.storage import SnapshotStore, committed_parts, read_parts, write_part
 from tiervault.sources.tables import DIMENSION
 
@@ -113,3 +114,14 @@ def test_heavy_key_gets_files_of_its_own(spark, scratch):
     assert hot_files >= 4
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_snapshot_that_lost_a_file_is_unreadable(spark, scratch):
+    """The loss is made up by a snapshot whose completion mark lists one file more."""
+    store = SnapshotStore(spark, f"{scratch}/lost", DIMENSION)
+    store.write(spark.createDataFrame([], DIMENSION))
+    assert store.read().count() == 0
+    part, attempt = store.data_path(0).rsplit("/", 1)
+    storage.write_text(spark, f"{part}/{storage.MARKER}.{attempt}", '{"part-9.parquet": 10}')
+    with pytest.raises(storage.TableUnreadable):
+        store.read()

@@ -133,3 +133,49 @@ def test_empty_landing_folder_appends_nothing(spark, scratch):
     os.makedirs(local(p.landing_dir), exist_ok=True)
     assert run_ingest(spark, p).count() == 0
     assert read_log(spark, p).count() == 0
+
+
+def test_a_new_checkpoint_neither_repeats_nor_hides_rows(spark, scratch):
+    p = paths_for(scratch)
+    put(p.landing_dir, "a.json", FILE_OLD, dt.datetime(2026, 1, 5))
+    put(p.landing_dir, "b.json", FILE_B, dt.datetime(2026, 1, 6))
+    assert run_ingest(spark, p, files_per_batch=1).count() == 3
+    again = IngestPaths(p.landing_dir, p.raw_dir, p.log_dir, f"{scratch}/_checkpoint2")
+    assert run_ingest(spark, again, files_per_batch=1).count() == 3
+
+    # The same with a landing folder from which the old files were archived.
+    put(f"{scratch}/landing2/raw_json", "c.json", FILE_OLD, dt.datetime(2026, 1, 7))
+    later = IngestPaths(f"{scratch}/landing2/raw_json", p.raw_dir, p.log_dir, f"{scratch}/_checkpoint3")
+    assert run_ingest(spark, later).count() == 4
+
+
+def test_file_names_and_subfolders(spark, scratch):
+    p = paths_for(scratch)
+    names = ["x y.json", "a+b.json", "50%25.json", "\u00e9t\u00e9.json", "same.json"]
+    for name in names:
+        put(p.landing_dir, name, FILE_OLD, dt.datetime(2026, 1, 5))
+    put(f"{p.landing_dir}/2026-01-06", "same.json", FILE_B, dt.datetime(2026, 1, 6))
+    prior = spark.createDataFrame([("raw_json/x y.json", dt.datetime(2026, 1, 1), 1)], COMMITTED_FILES)
+    run_ingest(spark, p, prior_log=prior)
+    expected = {f"raw_json/{n}" for n in names[1:]} | {"raw_json/2026-01-06/same.json"}
+    assert {r["file_path"] for r in read_log(spark, p).collect()} == expected
+    lines = read_landing_lines(spark, p.landing_dir).where("file_path = 'raw_json/2026-01-06/same.json'")
+    assert {r["line_no"]: r["line"] for r in lines.collect()} == dict(enumerate(FILE_B, 1))
+
+
+def test_a_committed_file_causes_no_refresh(spark, scratch):
+    p = paths_for(scratch)
+    put(p.landing_dir, "a.json", FILE_OLD, dt.datetime(2026, 1, 5))
+    put(p.landing_dir, "b.json", FILE_B, dt.datetime(2026, 1, 6))
+    prior = spark.createDataFrame([("raw_json/a.json", dt.datetime(2026, 1, 1), 1)], COMMITTED_FILES)
+    seen = []
+    run_ingest(spark, p, prior_log=prior, files_per_batch=1, on_commit=lambda batch, rows: seen.append(rows.count()))
+    assert seen == [2]
+
+
+def test_first_deliveries_from_a_folder_of_part_files(spark, scratch):
+    rows = [(k % 30, "u", "Basic", "2026-01-01", "web", None, f"f{k}", dt.datetime(2026, 1, 1 + k % 9)) for k in range(90)]
+    raw = spark.createDataFrame(rows, RAW_EVENTS)
+    raw.repartition(5).write.parquet(f"{scratch}/tier_events.parquet")
+    out = stream_first_deliveries(spark, f"{scratch}/tier_events.parquet", f"{scratch}/first", f"{scratch}/_c")
+    assert sorted(map(str, out.collect())) == sorted(map(str, first_deliveries(raw).collect())) and out.count() == 30

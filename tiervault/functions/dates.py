@@ -39,7 +39,7 @@ def utc_day(ts: Column | str) -> Column:
 
 def hours_since_day_start(ts: Column | str, day: Column | str) -> Column:
     """Hours from 00:00 UTC of ``day`` to the instant ``ts``."""
-    seconds = F.unix_seconds(as_col(ts)) - F.unix_date(as_col(day)).cast("long") * _SECONDS_PER_DAY
+    seconds = F.unix_micros(as_col(ts)) / 1e6 - F.unix_date(as_col(day)).cast("long") * _SECONDS_PER_DAY
     return seconds / F.lit(3600.0)
 
 

@@ -26,6 +26,10 @@ _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+# Only what the JSON standard allows counts as an object.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_blank(line: Column | str) -> Column:
     """True for an empty line or one of Unicode white space only."""
     return as_col(line).rlike(r"^\p{IsWhite_Space}*$")
@@ -38,7 +42,7 @@ def _single_object(line: Column, wrapped: Column, bare: Column) -> Column:
 
 
 def _wrapped(line: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>")
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", _STRICT)
 
 
 def parsed_fields(line: Column | str) -> Column:

@@ -229,7 +229,7 @@ def channel_mix_by_tier(raw: DataFrame) -> DataFrame:
         per_channel["subscription_tier"],
         per_channel["channel"],
         per_channel["events"],
-        (per_channel["events"] / per_tier["tier_events"]).alias("share"),
+        F.try_divide(per_channel["events"], per_tier["tier_events"]).alias("share"),
     )
 
 

@@ -283,3 +283,80 @@ def interval_violations(dim: DataFrame) -> DataFrame:
         .unionByName(flagged(rows.where(F.col("end_date") < F.col("transaction_date")), "end_before_start"))
         .unionByName(flagged(gaps, "gap_or_overlap"))
     )
+
+
+def churned_rows(dim: DataFrame) -> DataFrame:
+    """Rows of users whose spell ended on a day on which no other row of theirs starts."""
+    keyed = _keyed(dim)
+    starts = keyed.groupBy(F.col("user_id").alias("s_user"), F.col("transaction_date").alias("s_day")).agg(
+        F.count(F.lit(1)).alias("starting")
+    )
+    ended = keyed.where(F.col("end_date").isNotNull())
+    joined = ended.join(starts, (F.col("user_id") == F.col("s_user")) & (F.col("end_date") == F.col("s_day")), "left")
+    own = (F.col("transaction_date") == F.col("end_date")).cast("int")
+    return joined.where(F.coalesce("starting", F.lit(0)) == own).select(*dim.columns)
+
+
+def tier_churn_by_month(dim: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
+    """Users lost without a next spell, and their revenue, per month and exact tier."""
+    month = F.trunc("end_date", "month").alias("month")
+    per_user = churned_rows(dim).groupBy(month, "subscription_tier", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_tier = per_user.groupBy("month", "subscription_tier").agg(
+        F.count(F.lit(1)).alias("churned_users"), F.sum("rows").alias("rows")
+    )
+    return per_tier.select(
+        "month", "subscription_tier", "churned_users", priced_total("rows", "subscription_tier", prices).alias("churned_mrr")
+    )
+
+
+def cohort_retention(dim: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
+    """Share of each first-spell month's users who hold a paid tier at the end of every later month."""
+    keyed = _keyed(dim)
+    last_month = F.trunc(F.lit(keyed.agg(F.max("transaction_date")).first()[0]).cast("date"), "month")
+    users = keyed.groupBy("user_id").agg(F.trunc(F.min("transaction_date"), "month").alias("cohort_month"))
+    sizes = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    later = F.sequence(F.lit(0), F.months_between(last_month, "cohort_month").cast("int"))
+    grid = sizes.select("cohort_month", "cohort_users", F.explode(later).alias("months_later"))
+
+    # A spell covers the ends of the months from its first up to the one before its end_date's.
+    paid = keyed.where(F.col("subscription_tier").isin(*prices))
+    begin = F.trunc("transaction_date", "month")
+    final = F.least(last_month, F.add_months(F.trunc("end_date", "month"), -1))
+    covered = paid.where(final >= begin).select("user_id", F.explode(F.sequence(begin, final, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    held = covered.distinct().join(users, "user_id")
+    kept = held.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("retained_users")
+    )
+    retained = F.coalesce("retained_users", F.lit(0).cast("long"))
+    return grid.join(kept, ["cohort_month", "months_later"], "left").select(
+        "cohort_month", "months_later", "cohort_users", retained.alias("retained_users"),
+        (retained / F.col("cohort_users")).alias("share"),
+    )
+
+
+def mrr_bridge(dim: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
+    """Each month's change in month-end revenue against new, expansion, contraction and churned revenue.
+
+    ``difference`` is what they leave unexplained: 0 where the history is clean.
+    """
+    keyed, price = _keyed(dim), tier_price_exact("subscription_tier", prices)
+    zero = F.lit(0).cast("decimal(22,2)")
+    valid = keyed.where(F.col("end_date").isNull() | (F.col("end_date") > F.col("transaction_date")))
+    changes = valid.select(F.trunc("transaction_date", "month").alias("month"), price.alias("change")).unionAll(
+        valid.where(F.col("end_date").isNotNull()).select(F.trunc("end_date", "month").alias("month"), -price)
+    )
+    span = keyed.agg(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last")).where("first IS NOT NULL")
+    months = span.select(
+        F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    churn = churned_rows(dim).groupBy(F.trunc("end_date", "month").alias("month")).agg(F.sum(price).alias("churn"))
+    monthly = months.join(changes.groupBy("month").agg(F.sum("change").alias("change")), "month", "left")
+    monthly = monthly.join(mrr_movements(dim, prices), "month", "left").join(churn, "month", "left")
+    parts = [F.coalesce(F.col(c).cast("decimal(22,2)"), zero) for c in ("change", "new_mrr", "expansion_mrr", "contraction_mrr", "churn")]
+    change, new, expansion, contraction, lost = parts
+    closing = F.sum(change).over(Window.orderBy("month"))  # one row per month
+    return monthly.select(
+        "month", cents(closing - change).alias("opening_mrr"), cents(closing).alias("closing_mrr"), cents(new).alias("new_mrr"),
+        cents(expansion).alias("expansion_mrr"), cents(contraction).alias("contraction_mrr"), cents(lost).alias("churn_mrr"),
+        cents(change - (new + expansion - contraction - lost)).alias("difference"),
+    )

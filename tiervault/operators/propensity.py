@@ -152,7 +152,9 @@ def upgrade_propensity_scores(
     prior = F.coalesce(F.col("base_rate"), F.lit(float(overall)))
     n = F.coalesce(F.col("n"), F.lit(0))
     ups = F.coalesce(F.col("ups"), F.lit(0))
-    prob = (ups + prior_weight * prior) / (n + prior_weight)
+    rate = (ups + prior_weight * prior) / (n + prior_weight)
+    dearest = tier_price("subscription_tier", prices) >= max([0.0, *prices.values()])
+    prob = F.when(dearest, F.lit(0.0)).otherwise(rate)  # no higher price to move to
     return scored.select(
         "user_id",
         "subscription_tier",

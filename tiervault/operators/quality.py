@@ -32,10 +32,11 @@ LAYER_REPORT = T.StructType(
 class LayerCheckFailed(RuntimeError):
     """At least one layer could not be read; the report is attached."""
 
-    def __init__(self, report: DataFrame, failed: list[str]):
-        super().__init__(f"unreadable layers: {', '.join(failed)}")
+    def __init__(self, report: DataFrame, causes: Mapping[str, Exception]):
+        super().__init__("unreadable layers: " + "; ".join(f"{name}: {cause}" for name, cause in causes.items()))
         self.report = report
-        self.failed = failed
+        self.failed = list(causes)
+        self.causes = dict(causes)
 
 
 def _layer_metrics(name: str, df: DataFrame) -> list[tuple[str, int]]:
@@ -52,19 +53,19 @@ def _layer_metrics(name: str, df: DataFrame) -> list[tuple[str, int]]:
 
 def layer_report(
     spark: SparkSession, layers: Mapping[str, Callable[[], DataFrame]]
-) -> tuple[DataFrame, list[str]]:
+) -> tuple[DataFrame, dict[str, Exception]]:
     """Status and row counts per layer; a layer that cannot be read is reported, not raised.
 
     ``layers`` maps ``bronze``, ``silver`` and ``gold`` to functions returning the table.
-    Returns the report and the names of the failed layers.
+    Returns the report and, by layer, the error of each that failed.
     """
     rows: list[tuple] = []
-    failed: list[str] = []
+    failed: dict[str, Exception] = {}
     for name, load in layers.items():
         try:
             metrics = _layer_metrics(name, load())
-        except Exception:
-            failed.append(name)
+        except Exception as cause:
+            failed[name] = cause
             rows.append((name, "FAILED", "error", None))
             continue
         rows.extend((name, "SUCCESS", metric, int(value)) for metric, value in metrics)
@@ -77,7 +78,7 @@ def validate_layers(spark: SparkSession, layers: Mapping[str, Callable[[], DataF
     report = report.cache()
     report.count()
     if failed:
-        raise LayerCheckFailed(report, failed)
+        raise LayerCheckFailed(report, failed) from next(iter(failed.values()))
     return report
 
 
@@ -130,6 +131,11 @@ def _schema_differs(df: DataFrame, expected: T.StructType) -> int:
     return 0 if got == want else 1
 
 
+def _with_columns(df: DataFrame, expected: T.StructType) -> DataFrame:
+    """``df`` with the expected columns it lacks, as typed NULLs."""
+    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in expected.fields if f.name not in df.columns})
+
+
 def _layer_rows(agg: DataFrame, layer: str, schema_flag: int, checks: list[str]) -> DataFrame:
     rows = [F.struct(F.lit("schema").alias("check"), F.lit(schema_flag).cast("bigint").alias("violations"))]
     rows += [F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("violations")) for c in checks]
@@ -141,8 +147,17 @@ def _layer_rows(agg: DataFrame, layer: str, schema_flag: int, checks: list[str])
 def check_schema(raw: DataFrame, dim: DataFrame, report: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
     """Schema match per layer plus column-rule violation counts, one aggregate per table.
 
-    Schemas are compared from metadata; the counts are lazy one-row aggregates.
+    Schemas are compared from metadata; the counts are lazy one-row aggregates. A column that is
+    missing or renamed counts as NULL in the rules that use it.
     """
+    schema_flags = [
+        _schema_differs(df, LAYER_SCHEMAS[name])
+        for df, name in ((raw, "tier_events"), (dim, "user_profiles"), (report, "mrr_reporting"))
+    ]
+    raw, dim, report = (
+        _with_columns(df, LAYER_SCHEMAS[name])
+        for df, name in ((raw, "tier_events"), (dim, "user_profiles"), (report, "mrr_reporting"))
+    )
     b = raw.agg(
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(F.col("user_id").isNotNull() & event_day("transaction_date").isNull()).alias("bad_date"),
@@ -159,13 +174,13 @@ def check_schema(raw: DataFrame, dim: DataFrame, report: DataFrame, prices: Mapp
     )
     g = report.agg(F.count_if(~F.round("total_mrr", 2).eqNullSafe(expected_mrr)).alias("bad_mrr"))
     return (
-        _layer_rows(b, "bronze", _schema_differs(raw, LAYER_SCHEMAS["tier_events"]), ["null_user", "bad_date"])
+        _layer_rows(b, "bronze", schema_flags[0], ["null_user", "bad_date"])
         .unionByName(
             _layer_rows(
-                s, "silver", _schema_differs(dim, LAYER_SCHEMAS["user_profiles"]), ["null_user", "flag_end", "end_before_start"]
+                s, "silver", schema_flags[1], ["null_user", "flag_end", "end_before_start"]
             )
         )
-        .unionByName(_layer_rows(g, "gold", _schema_differs(report, LAYER_SCHEMAS["mrr_reporting"]), ["bad_mrr"]))
+        .unionByName(_layer_rows(g, "gold", schema_flags[2], ["bad_mrr"]))
     )
 
 

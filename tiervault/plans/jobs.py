@@ -20,7 +20,6 @@ from tiervault.plans.backfill import replay_daily_refreshes
 from tiervault.plans.pipeline import utc_today
 from tiervault.sources import storage
 from tiervault.sources.clustered import write_clustered
-from tiervault.sources.spread import spread
 from tiervault.sources.landing import export_jsonl, inferred_types, read_exported
 from tiervault.sources.storage import SnapshotStore
 from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, read_table
@@ -117,16 +116,14 @@ def landing_jsonl_export(spark: SparkSession, lake_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The raw table streamed, keeping the first delivery of each event id."""
     work = storage.scratch_dir(spark, "dedup")
-    return stream_first_deliveries(
-        spark, lake_dir, f"{work}/first", f"{work}/_checkpoint", file_glob="tier_events.parquet"
-    )
+    return stream_first_deliveries(spark, f"{lake_dir}/tier_events.parquet", f"{work}/first", f"{work}/_checkpoint")
 
 
 # Landing lines ---------------------------------------------------------------------------
 
 
 def _lines(spark, lake_dir):
-    return spread(read_table(spark, lake_dir, "landing_lines"))
+    return read_table(spark, lake_dir, "landing_lines")
 
 
 def _committed(spark, lake_dir):
@@ -150,9 +147,12 @@ def landing_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
     return landing.schema_drift(_lines(spark, lake_dir))
 
 
-def landing_schema_inference(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Field types inferred once and stored; a second call reads the stored table."""
-    location = storage.scratch_dir(spark, "schema")
+def landing_schema_inference(spark: SparkSession, lake_dir: str, location: str | None = None) -> DataFrame:
+    """Field types inferred once and stored at ``location``, from where later runs read them.
+
+    Without a location they go to a new folder of this run.
+    """
+    location = location or storage.scratch_dir(spark, "schema")
     return inferred_types(_lines(spark, lake_dir), location, landing.infer_field_types)
 
 
@@ -232,6 +232,21 @@ def mrr_movements(spark: SparkSession, lake_dir: str) -> DataFrame:
     return history.mrr_movements(_dim(spark, lake_dir))
 
 
+def tier_churn_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users lost without a next spell, and their revenue, per month and tier."""
+    return history.tier_churn_by_month(_dim(spark, lake_dir))
+
+
+def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Share of each first-spell month's users who still hold a paid tier N months later."""
+    return history.cohort_retention(_dim(spark, lake_dir))
+
+
+def mrr_bridge_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Whether each month's revenue movements add up to the change in month-end revenue."""
+    return history.mrr_bridge(_dim(spark, lake_dir))
+
+
 def spell_duration_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Closed spells per tier: count, mean and longest length in days."""
     return history.spell_duration_by_tier(_dim(spark, lake_dir))
@@ -269,7 +284,7 @@ def gold_mrr_report(spark: SparkSession, lake_dir: str, report_date=None) -> Dat
     """The revenue report, published as the report table's new version, clustered by tier."""
     store = SnapshotStore(spark, storage.scratch_dir(spark, "gold") + "/mrr_reporting", REPORT)
     report = revenue.mrr_report(_dim(spark, lake_dir), report_date or utc_today())
-    store.write(report, writer=lambda df, path: write_clustered(df, path, "subscription_tier"))
+    store.write(report.repartitionByRange("subscription_tier").sortWithinPartitions("subscription_tier"))
     return store.read()
 
 

@@ -22,7 +22,6 @@ from tiervault.functions.pricing import TIER_PRICES
 from tiervault.operators.quality import validate_layers
 from tiervault.operators.revenue import mrr_report
 from tiervault.operators.scd2 import refresh_from_events
-from tiervault.sources.clustered import write_clustered
 from tiervault.sources.storage import SnapshotStore
 from tiervault.sources.tables import DIMENSION, REPORT
 from tiervault.streaming.ingest import IngestPaths, run_ingest
@@ -81,10 +80,8 @@ def run_pipeline(
     store.write(refresh_from_events(store.read(), raw))
 
     reports = SnapshotStore(spark, paths.report, REPORT)
-    reports.write(
-        mrr_report(store.read(), report_date, prices),
-        writer=lambda df, path: write_clustered(df, path, "subscription_tier"),
-    )
+    report = mrr_report(store.read(), report_date, prices)
+    reports.write(report.repartitionByRange("subscription_tier").sortWithinPartitions("subscription_tier"))
 
     validate_layers(
         spark,

@@ -16,6 +16,7 @@ The scratch area for job outputs lives under the cluster's ``spark.checkpoint.di
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
@@ -47,6 +48,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its store, without scheme and host."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Size of every file under ``folder``, by its path below it."""
+    fs, p = _fs(spark, folder)
+    root, found, sizes = absolute_path(spark, folder).rstrip("/") + "/", fs.listFiles(p, True), {}
+    while found.hasNext():
+        status = found.next()
+        sizes[status.getPath().toUri().getPath().removeprefix(root)] = status.getLen()
+    return sizes
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the subfolders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -97,11 +114,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the cluster's checkpoint folder so later branches read it once.
 
-    Without a checkpoint folder the plan is returned unchanged (correct, recomputed per use).
+    Raises where ``spark.checkpoint.dir`` is not set.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their checkpoints")
+    return df.checkpoint(eager=True)
 
 
 def _list(spark: SparkSession, path: str):
@@ -147,7 +164,7 @@ def write_part(
     path = f"{part_path}/{attempt}"
     out = df.coalesce(files) if files else df
     (writer or _default_writer(partition_by))(out, path)
-    write_text(df.sparkSession, f"{part_path}/{MARKER}.{attempt}", "")
+    write_text(df.sparkSession, f"{part_path}/{MARKER}.{attempt}", json.dumps(file_sizes(df.sparkSession, path)))
     return path
 
 
@@ -225,11 +242,21 @@ class SnapshotStore:
         path = self.data_path(v)
         if path is None:
             return None
+        self._require_files(path)
         try:
             return self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
         except Exception as exc:
             raise TableUnreadable(f"cannot read {self.path(v)}") from exc
 
+    def _require_files(self, path: str) -> None:
+        """Raise unless every file that the completion mark lists is there in full."""
+        part, attempt = path.rsplit("/", 1)
+        listed = json.loads(read_text(self.spark, f"{part}/{MARKER}.{attempt}") or "{}")
+        there = file_sizes(self.spark, path) if listed and exists(self.spark, path) else {}
+        lost = [name for name, size in listed.items() if there.get(name) != size]
+        if lost:
+            raise TableUnreadable(f"{path} has lost {len(lost)} of its {len(listed)} files, such as {lost[0]}")
+
     def write(self, df: DataFrame, version: int | None = None, writer: Writer | None = None) -> int:
         """Write ``df`` as a new complete version (the next number unless given).
 

@@ -41,18 +41,11 @@ def stream_first_deliveries(
     checkpoint_dir: str,
     *,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Stream the raw table in folder ``raw_dir`` and return the first delivery of each event id.
-
-    ``file_glob`` restricts the stream to matching file names when the folder holds other
-    tables too.
-    """
+    """Stream the raw table at ``raw_dir``, a file or a folder of files, and return the first delivery of each event id."""
     reader = spark.readStream.schema(RAW_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(raw_dir).where(F.col("event_id").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
