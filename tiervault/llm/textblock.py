@@ -122,3 +122,4 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
         size += len(value or b"") + 1
     if part:
         yield TextBlock(part)
+    pa.default_memory_pool().release_unused()  # else a long-lived worker keeps its largest batches' memory
