@@ -48,6 +48,8 @@ class LineModel:
 
 
 _CLIP = 30.0
+#: Texts whose lines are described at a time while fitting.
+_AT_ONCE = 100
 
 
 def line_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,9 +98,13 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING
         return None
     y = np.array(marked)
     fit = np.arange(len(y)) % 5 != 0 if len(y) >= 50 else np.ones(len(y), bool)
-    features, _, first = line_features(TextBlock([t for t, f in zip(texts, fit) if f]))
-    chain = fit_chain(features, first, np.repeat(y[fit], np.diff(first)))
-    raw = np.concatenate([mean_marginal(chain, TextBlock(texts[k : k + 200])) for k in range(0, len(texts), 200)])
+    chosen = [t for t, f in zip(texts, fit) if f]
+    parts = [line_features(TextBlock(chosen[k : k + _AT_ONCE])) for k in range(0, len(chosen), _AT_ONCE)]
+    lines = np.concatenate([np.diff(first) for _, _, first in parts])
+    features = np.concatenate([own.astype(np.float32) for own, _, _ in parts])
+    del parts
+    chain = fit_chain(features, np.concatenate([[0], np.cumsum(lines)]), np.repeat(y[fit], lines))
+    raw = np.concatenate([mean_marginal(chain, TextBlock(texts[k : k + _AT_ONCE])) for k in range(0, len(texts), _AT_ONCE)])
     return LineModel(chain, *calibrated(raw, y.astype(float)))
 
 
