@@ -48,6 +48,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its store, without scheme and host."""
     fs, p = _fs(spark, path)

@@ -46,6 +46,9 @@ def stream_first_deliveries(
     reader = spark.readStream.schema(RAW_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if not storage.is_folder(spark, raw_dir):  # a stream watches folders: take the one file of its folder
+        raw_dir, name = raw_dir.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     stream = reader.parquet(raw_dir).where(F.col("event_id").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
