@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiervault.functions._cols import as_col
 from tiervault.functions.dates import event_day, hours_since_day_start
 from tiervault.sources.tables import RAW_COLUMNS
 
@@ -174,11 +175,14 @@ def latest_date_conflicts(raw: DataFrame) -> DataFrame:
     ).where(F.col("tiers") >= 2)
 
 
+def trimmed(text: Column | str) -> Column:
+    """A text without leading and trailing Unicode white space."""
+    return F.regexp_replace(as_col(text), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def canonical_tier(tier: Column | str) -> Column:
     """The paid or trial tier a spelling stands for, ignoring case and outer white space."""
-    c = F.col(tier) if isinstance(tier, str) else tier
-    trimmed = F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    lowered = F.lower(trimmed)
+    lowered = F.lower(trimmed(tier))
     expr = None
     for name in TIER_NAMES:
         cond = lowered == F.lit(name.lower())

@@ -11,6 +11,7 @@ per ``(user, day)`` counts, and month-end series come from per-month deltas.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -45,9 +46,11 @@ def month_end_range(dim: DataFrame) -> tuple:
     return row["lo"], row["hi"]
 
 
-def monthly_active_counts(dim: DataFrame) -> DataFrame:
+def monthly_active_counts(dim: DataFrame, until: dt.date | None = None) -> DataFrame:
     """Rows valid at each month end per exact tier: ``(month_end, subscription_tier, users)``.
 
+    The last month end is ``until``, by default that of the latest spell start.
+
     A spell is valid on the month ends from the end of its start month up to the last month
     end before its ``end_date``. Each spell adds +1 at its first month end and -1 after its
     last; a running sum per tier over months then gives the counts, and each count holds
@@ -57,7 +60,7 @@ def monthly_active_counts(dim: DataFrame) -> DataFrame:
     lo, hi = month_end_range(dim)
     if lo is None:
         return dim.sparkSession.createDataFrame([], "month_end date, subscription_tier string, users long")
-    hi_lit = F.lit(hi).cast("date")
+    hi_lit = F.lit(until or hi).cast("date")
     rows = _keyed(dim).select(
         "subscription_tier",
         F.last_day("transaction_date").alias("first_me"),
@@ -334,6 +337,21 @@ def cohort_retention(dim: DataFrame, prices: Mapping[str, float] = TIER_PRICES)
     )
 
 
+def trial_conversion(dim: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
+    """Per month of first trial: its users, how many took a paid tier on a later day, and after how long."""
+    keyed = _keyed(dim)
+    trials = keyed.where(F.col("subscription_tier") == "Trial").groupBy("user_id").agg(F.min("transaction_date").alias("trial"))
+    paid = keyed.where(F.col("subscription_tier").isin(*prices)).select("user_id", F.col("transaction_date").alias("day")).distinct()
+    later = F.when(F.col("day") > F.col("trial"), F.col("day"))
+    users = trials.join(paid, "user_id", "left").groupBy("user_id", "trial").agg(F.min(later).alias("converted"))
+    return users.groupBy(F.trunc("trial", "month").alias("trial_month")).agg(
+        F.count(F.lit(1)).alias("trial_users"),
+        F.count("converted").alias("converted_users"),
+        (F.count("converted") / F.count(F.lit(1))).alias("share"),
+        F.avg(F.datediff("converted", "trial")).alias("avg_days"),
+    )
+
+
 def mrr_bridge(dim: DataFrame, prices: Mapping[str, float] = TIER_PRICES) -> DataFrame:
     """Each month's change in month-end revenue against new, expansion, contraction and churned revenue.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiervault.operators import events, history, landing, quality, revenue, scd2
+from tiervault.operators import events, history, landing, quality, restatement, revenue, scd2, uploads
 from tiervault.operators.forecast import forecast_mrr
 from tiervault.operators.propensity import upgrade_propensity_scores
 from tiervault.plans.backfill import replay_daily_refreshes
@@ -22,7 +22,7 @@ from tiervault.sources import storage
 from tiervault.sources.clustered import write_clustered
 from tiervault.sources.landing import export_jsonl, inferred_types, read_exported
 from tiervault.sources.storage import SnapshotStore
-from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, read_table
+from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, conform, read_table
 from tiervault.streaming.dedup import stream_first_deliveries
 
 # Default past day for the as-of jobs: the end of the third quarter of 2025.
@@ -156,6 +156,27 @@ def landing_schema_inference(spark: SparkSession, lake_dir: str, location: str |
     return inferred_types(_lines(spark, lake_dir), location, landing.infer_field_types)
 
 
+def skipped_upload_recovery(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Events lost because their file came back under a committed name, appended to the raw table.
+
+    Lines without an event id go to a quarantine table beside it.
+    """
+    folder = storage.scratch_dir(spark, "recovered")
+    parsed = uploads.skipped_lines(_lines(spark, lake_dir), _committed(spark, lake_dir))
+    lost = parsed.where(F.col("event_id").isNull()).select("file_path", "line_no", F.col("text").alias("line"))
+    lost.write.parquet(f"{folder}/_quarantine/skipped_lines")
+    found = uploads.unseen_events(parsed, _raw(spark, lake_dir)).withColumnRenamed("file_path", "source_file")
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    storage.write_part(conform(found.withColumn("ingested_at", stamp), RAW_EVENTS), f"{folder}/tier_events", "recovered")
+    return storage.read_parts(spark, f"{folder}/tier_events", RAW_EVENTS)
+
+
+def landing_duplicate_files(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pending files that only repeat lines of a committed file, with that file."""
+    lines = _lines(spark, lake_dir).unionByName(read_table(spark, lake_dir, "resent_lines"))
+    return uploads.repeated_files(lines, _committed(spark, lake_dir), _raw(spark, lake_dir))
+
+
 # Dimension -------------------------------------------------------------------------------
 
 
@@ -187,6 +208,28 @@ def silver_backfill_replay(spark: SparkSession, lake_dir: str) -> DataFrame:
     return replay_daily_refreshes(spark, _raw(spark, lake_dir), storage.scratch_dir(spark, "backfill"))
 
 
+def event_sourced_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The full tier history rebuilt from all raw events, written as a complete snapshot."""
+    store = SnapshotStore(spark, storage.scratch_dir(spark, "event-history"), DIMENSION)
+    store.write(restatement.history_from_events(_raw(spark, lake_dir)))
+    return store.read()
+
+
+def mrr_restatement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Month-end revenue by the complete event history against the recorded dimension."""
+    return restatement.mrr_restatement(event_sourced_history(spark, lake_dir), _dim(spark, lake_dir))
+
+
+def corrected_mrr_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Revenue that the report misses or counts twice through misspelt tiers and padded ids."""
+    return restatement.corrected_mrr(_dim(spark, lake_dir))
+
+
+def trial_conversion(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per month of first trial, how many users took a paid tier later and how long they needed."""
+    return history.trial_conversion(_dim(spark, lake_dir))
+
+
 def scd2_changed_users(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Active spells whose tier differs from the user's latest valid raw event."""
     return scd2.changed_users(_dim(spark, lake_dir), events.latest_per_user(_raw(spark, lake_dir)))
