@@ -95,25 +95,27 @@ def test_heavy_key_gets_files_of_its_own(spark, scratch):
 
     from tiervault.sources.clustered import write_clustered
 
-    rows = [(f"u{i % 40:02d}", i) for i in range(400)] + [("hot", i) for i in range(1000)] + [(None, i) for i in range(5)]
+    hot = "u20+"  # between the other keys
+    rows = [(f"u{i % 40:02d}", i) for i in range(400)] + [(hot, i) for i in range(1000)] + [(None, i) for i in range(5)]
     df = spark.createDataFrame(rows, "user_id string, n long")
     write_clustered(df, f"{scratch}/out", "user_id", rows_per_file=300)
-    back = spark.read.parquet(f"{scratch}/out")
+    back = spark.read.parquet(f"{scratch}/out").drop("segment")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     hot_files = 0
     ranges = []
     for f in back.inputFiles():
         keys = pq.read_table(local(f), columns=["user_id"]).column("user_id").to_pylist()
         present = {k for k in keys if k is not None}
-        if "hot" in present:
-            assert present == {"hot"} and None not in keys
+        if hot in present:
+            assert present == {hot} and None not in keys
             hot_files += 1
+            ranges.append((hot, hot))
         elif present:
             assert None not in keys
             ranges.append((min(present), max(present)))
     assert hot_files >= 4
     ranges.sort()
-    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert all(a[1] < b[0] or a == b == (hot, hot) for a, b in zip(ranges, ranges[1:]))
 
 
 def test_a_snapshot_that_lost_a_file_is_unreadable(spark, scratch):

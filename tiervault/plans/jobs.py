@@ -103,7 +103,7 @@ def bronze_clustered_copy(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The raw table rewritten into a new folder clustered by ``user_id``."""
     path = storage.scratch_dir(spark, "clustered") + "/tier_events"
     write_clustered(_raw(spark, lake_dir), path, "user_id")
-    return spark.read.schema(RAW_EVENTS).parquet(path)
+    return spark.read.schema(RAW_EVENTS).parquet(path).select(*RAW_EVENTS.fieldNames())
 
 
 def landing_jsonl_export(spark: SparkSession, lake_dir: str) -> DataFrame:

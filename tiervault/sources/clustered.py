@@ -1,14 +1,7 @@
 """Rewrite a table clustered by one column.
 
-Rows are range-partitioned and sorted on the column, so each output file covers a key range
-disjoint from the others' and readers skip files by their min/max statistics. Without an
-explicit partition count, adaptive execution sizes the ranges from the data and merges only
-neighbouring ranges.
-
-A key with more rows than ``rows_per_file`` would make one task write one huge file, so such
-keys are found with an exact per-key count first and written apart, each spread over several
-files that hold only that key. The list of such keys is bounded by the row count divided by
-``rows_per_file``. NULL keys are also written apart, into their own files.
+Each output file covers a range of keys that no other file overlaps, so readers skip files by their
+min/max statistics. A key with more rows than a file should hold gets files that hold nothing else.
 """
 
 from __future__ import annotations
@@ -18,16 +11,25 @@ from pyspark.sql import functions as F
 
 
 def write_clustered(df: DataFrame, path: str, column: str, *, rows_per_file: int = 5_000_000) -> None:
-    """Write ``df`` into the new folder ``path`` with files holding disjoint ranges of ``column``."""
-    keyed = df.where(F.col(column).isNotNull())
-    counts = keyed.groupBy(column).count().where(F.col("count") > rows_per_file)
-    heavy = [(r[column], r["count"]) for r in counts.collect()]
+    """Write ``df`` into the new folder ``path``, about ``rows_per_file`` rows to a file.
+
+    One count per key finds the keys that need several files (at most row count / ``rows_per_file``
+    of them). They and the gaps between them are numbered in key order as ``segment``, NULL keys
+    first. All rows are then written at once, sorted by segment and key, with a folder per segment;
+    only the rows of the numerous keys are spread at random within theirs.
+    """
+    key = F.col(column)
+    counts = df.groupBy(column).count()
+    rows = counts.agg(F.sum("count")).first()[0] or 0
+    numerous = [r[0] for r in counts.where(key.isNotNull() & (F.col("count") > rows_per_file)).select(column).collect()]
 
-    rest = keyed
-    if heavy:
-        rest = keyed.where(~F.col(column).isin([k for k, _ in heavy]))
-    rest.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode("errorifexists").parquet(path)
-    for key, n in heavy:
-        files = -(-n // rows_per_file)
-        keyed.where(F.col(column) == F.lit(key)).repartition(files).write.mode("append").parquet(path)
-    df.where(F.col(column).isNull()).write.mode("append").parquet(path)
+    segment, spread = F.lit(0), key.isNull()
+    if numerous:
+        known = F.array(*[F.lit(k) for k in numerous])
+        alone = F.array_contains(known, key)
+        segment = 2 * F.size(F.filter(known, lambda k: k < key)) + alone.cast("int")
+        spread = spread | alone
+    placed = df.withColumn("segment", F.when(key.isNull(), -1).otherwise(segment))
+    placed = placed.withColumn("place", F.when(spread, F.xxhash64(*df.columns)).otherwise(0))
+    ranges = placed.repartitionByRange(max(1, -(-rows // rows_per_file)), "segment", column, "place")
+    ranges.sortWithinPartitions("segment", column).drop("place").write.partitionBy("segment").parquet(path)
