@@ -258,34 +258,20 @@ def interval_violations(dim: DataFrame) -> DataFrame:
     starting on it).
     """
     rows = _keyed(dim).select("user_id", "subscription_tier", "transaction_date", "end_date", "is_active")
-    cols = ["user_id", "subscription_tier", "transaction_date", "end_date"]
-
-    def flagged(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*cols, F.lit(name).alias("check"))
-
-    active = rows.where(F.col("is_active"))
-    crowded = active.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    several = active.join(crowded.select("user_id"), "user_id", "left_semi")
-
-    starts = rows.groupBy(F.col("user_id").alias("s_user"), F.col("transaction_date").alias("s_day")).agg(
-        F.count(F.lit(1)).alias("n_start")
-    )
-    ended = rows.where(F.col("end_date").isNotNull())
-    j = ended.join(
-        starts, (ended["user_id"] == starts["s_user"]) & (ended["end_date"] == starts["s_day"]), "left"
-    )
-    others = F.coalesce(F.col("n_start"), F.lit(0)) - F.when(
-        F.col("transaction_date") == F.col("end_date"), F.lit(1)
-    ).otherwise(F.lit(0))
-    gaps = j.where(others <= 0)
-
-    return (
-        flagged(several, "several_active")
-        .unionByName(flagged(rows.where(F.col("is_active") & F.col("end_date").isNotNull()), "active_with_end"))
-        .unionByName(flagged(rows.where(~F.col("is_active") & F.col("end_date").isNull()), "closed_without_end"))
-        .unionByName(flagged(rows.where(F.col("end_date") < F.col("transaction_date")), "end_before_start"))
-        .unionByName(flagged(gaps, "gap_or_overlap"))
-    )
+    active, start, end = F.col("is_active"), F.col("transaction_date"), F.col("end_date")
+    users = rows.where(active).groupBy("user_id").agg(F.count(F.lit(1)).alias("active_rows"))
+    starts = rows.groupBy("user_id", start.alias("day")).agg(F.count(F.lit(1)).alias("starting"))
+    counted = rows.withColumn("day", end).join(starts, ["user_id", "day"], "left").join(users, "user_id", "left")
+    others = F.coalesce("starting", F.lit(0)) - F.coalesce((start == end).cast("int"), F.lit(0))
+    checks = {
+        "several_active": active & (F.col("active_rows") >= 2),
+        "active_with_end": active & end.isNotNull(),
+        "closed_without_end": ~active & end.isNull(),
+        "end_before_start": end < start,
+        "gap_or_overlap": end.isNotNull() & (others <= 0),
+    }
+    failed = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in checks.items()]))
+    return counted.select("user_id", "subscription_tier", "transaction_date", "end_date", F.explode(failed).alias("check"))
 
 
 def churned_rows(dim: DataFrame) -> DataFrame:
