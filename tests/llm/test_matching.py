@@ -45,6 +45,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_meet_in_nodes_that_branch_to_the_end(spark, monkeypatch):
+    """Each pair shares 32 of 40 shingles and has no other link. Every node counts as large."""
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 1)
+    rng, pairs, rows = random.Random(12), 3000, []
+    for i in range(pairs):
+        words = [f"w{rng.getrandbits(40)}" for _ in range(44)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:36]))]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.filter("kept AND doc_id % 2 = 1").count() <= pairs / 1000
+
+
 def test_one_of_each_group_stays_whole(spark):
     rng = random.Random(9)
     same, other = prose(rng, 60), prose(rng, 60)

@@ -25,8 +25,9 @@ from tiervault.llm.textblock import TextBlock, keyed, mixed, segment_of, text_bl
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-#: With these, a pair at the threshold is missed by all trees about once in two thousand.
-TREES = 8
+#: With these, all trees miss a pair at the threshold about once in two thousand if its nodes branch MOST_LEVELS times,
+#: and less often if they stop earlier.
+TREES = 18
 MINWISE_HASHES = 64
 #: Branching before nodes are first counted, and at most.
 FIRST_LEVELS = 3
