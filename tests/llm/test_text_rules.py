@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.texts import documents, prose, texts
 from tiervault.llm import line_quality, quality_rules
 from tiervault.llm.crf import LinearChain, fit_chain
+from tiervault.llm.labelled import labelled_sample
 from tiervault.llm.textblock import text_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,6 +66,16 @@ def test_rules_without_usable_labels_use_counts_alone(spark):
     assert quality_rules.judge_quality(docs.limit(0), None).count() == 0
 
 
+def test_long_texts_do_not_end_the_sample(spark):
+    docs = documents(spark, [(i, "x" * 9000 if i % 4 == 0 else f"text {i}") for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    found, marked = labelled_sample(docs, labels, "quality", 100, 6400)
+    assert sorted(zip(found, marked)) == sorted((f"text {i}".encode(), i % 2) for i in range(40) if i % 4)
+    assert len(labelled_sample(docs, labels, "quality", 25, 6400)[0]) == 25
+    with pytest.raises(ValueError):
+        labelled_sample(docs, labels.filter("doc_id % 4 != 2"), "quality", 100, 6400)
+
+
 def test_line_quality_ranks_unseen_texts(spark):
     docs, labels = labelled(spark)
     model = line_quality.fit_line_model(docs, labels.filter("doc_id % 5 != 0"))
