@@ -12,6 +12,12 @@ def test_blocks_of_broken_html():
     assert leaf_blocks(None) == leaf_blocks("") == [] and [b.text for b in leaf_blocks("just text")] == ["just text"]
 
 
+def test_formulas_and_drawings_that_close_themselves_drop_no_text():
+    page = """<p>one <svg class="a>b" /> two<svg/></p><p>if <math display="inline"><mrow><mi>x</mi><mo>&lt;</mo><mn>2</mn></mrow></math> then</p>
+    <p>a<math/> b</p><svg width="1"><path d="M0/"/><text>no</text></svg><p>end</p>"""
+    assert [b.text for b in leaf_blocks(page)] == ["one two", "if x<2 then", "a b", "end"]
+
+
 def test_main_text_of_unseen_pages(spark):
     model = main_text.fit_page_model(labelled_pages(400))
     unseen = labelled_pages(150, seed=77)

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from html import unescape
 
 #: Elements whose content is no text of the page.
-_SKIPPED = "script|style|template|noscript|svg|iframe|object|math|title|textarea"
+_SKIPPED = "script|style|template|noscript|svg|iframe|object|title|textarea"
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SKIPPED})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # closes itself
+    rf"""|<({_SKIPPED})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
@@ -20,7 +21,10 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark q s samp small span strike"
-    " strong sub sup time tt u var wbr br label link meta".split()
+    " strong sub sup time tt u var wbr br label link meta"
+    # Formulas stand within a sentence.
+    " math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts"
+    " mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: An element of the first kind ends an open element of the second, unless one of the third stands between.
 _ENDS_PARAGRAPH = frozenset(
