@@ -56,6 +56,21 @@ def test_pairs_at_the_threshold_meet_in_nodes_that_branch_to_the_end(spark, monk
     assert groups.filter("kept AND doc_id % 2 = 1").count() <= pairs / 1000
 
 
+def test_every_text_of_a_shared_doc_id_finds_its_copies(spark):
+    """Documents 100 to 119 have three texts each, and each text a near copy of its own."""
+    rng, rows = random.Random(13), []
+    for i in range(20):
+        for k in range(3):
+            text = prose(rng, 90)
+            rows += [(100 + i, text), (1000 + 3 * i + k, text + " end")]
+        rows += [(100 + i, ""), (i, text)]
+    found = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {
+        (d, i) for i in range(20) for d in (i, 100 + i, *range(1000 + 3 * i, 1003 + 3 * i))
+    }
+
+
 def test_one_of_each_group_stays_whole(spark):
     rng = random.Random(9)
     same, other = prose(rng, 60), prose(rng, 60)

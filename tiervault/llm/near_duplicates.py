@@ -37,6 +37,8 @@ SMALL_NODE = 256
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1 << 20
 COMPARED_BYTES = 2 << 20
+#: Names one text, also where several rows share a doc_id.
+TEXT_KEY = ["doc_id", "text_hash"]
 
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, MINWISE_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -111,27 +113,27 @@ def _branched(at: DataFrame, similarity: float) -> DataFrame:
 
 
 def _nodes_to_compare(classes: DataFrame, similarity: float) -> DataFrame:
-    """(node, doc_id, parts): members of every node that stops branching; ``parts`` is its number of blocks."""
-    at = classes.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))))
+    """(node, doc_id, text_hash, parts): members of every node that stops branching; ``parts`` is its number of blocks."""
+    at = classes.select(*TEXT_KEY, "n_shingles", "minwise").withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))))
     done = None
     for level in range(1, MOST_LEVELS + 1):
         at = _branched(at, similarity)
         if level < FIRST_LEVELS:
             continue
-        placed = stored(at.select("node", "doc_id", "n_shingles"), "tree-level")
+        placed = stored(at.select("node", *TEXT_KEY, "n_shingles"), "tree-level")
         nodes = placed.groupBy("node").agg(
-            F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
+            F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("who")
         ).filter("members > 1")
         stops = F.col("members") <= (SMALL_NODE if level < MOST_LEVELS else 1 << 62)
         # Nodes of the same members, in whichever tree, are compared once.
         small = nodes.filter(stops).groupBy("members", "who").agg(F.min("node").alias("node"), F.max("shingles").alias("shingles"))
         parts = F.ceil(F.greatest(F.col("members") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-        leaves = placed.join(small.select("node", parts.alias("parts")), "node").select("node", "doc_id", "parts")
+        leaves = placed.join(small.select("node", parts.alias("parts")), "node").select("node", *TEXT_KEY, "parts")
         done = leaves if done is None else done.unionAll(leaves)
         large = stored(nodes.filter(~stops).select("node"), "large-nodes")
         if large.isEmpty():
             break
-        at = placed.select("node", "doc_id").join(large, "node").join(classes, "doc_id")
+        at = placed.select("node", *TEXT_KEY).join(large, "node").join(classes.select(*TEXT_KEY, "n_shingles", "minwise"), TEXT_KEY)
     return done
 
 
@@ -222,29 +224,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     with several texts. Documents without words are linked with none. A row without doc_id is kept
     and has no component_id. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = docs.select("doc_id", signature(docs["text"], shingle_words).alias("s")).select("doc_id", "s.*")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    signed = docs.select(*TEXT_KEY, signature(docs["text"], shingle_words).alias("s")).select(*TEXT_KEY, "s.*")
     signed = stored(signed, "signatures")
     same = ["set_a", "set_b", "n_shingles"]
-    usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    least = usable.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    classes = usable.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.first("minwise").alias("minwise"))
-    classes = stored(classes.join(least.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id"), "classes")
+    known = signed.filter("doc_id IS NOT NULL")
+    first = F.min(F.struct(*TEXT_KEY)).alias("first")
+    classes = known.filter("n_shingles > 0").groupBy(*same).agg(first, F.first("minwise").alias("minwise"))
+    classes = stored(classes.select(*same, "first.*", "minwise"), "classes")
+    least = classes.select(*same, F.col("doc_id").alias("class_id"))
 
     nodes = _nodes_to_compare(classes, similar_percent / 100)
-    own = F.pmod(F.xxhash64("node", "doc_id"), F.col("parts")).cast("int")
+    own = F.pmod(F.xxhash64("node", *TEXT_KEY), F.col("parts")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("node", F.least(k, F.col("own")), F.greatest(k, F.col("own")))
     )
-    tasks = nodes.withColumn("own", own).select("doc_id", F.explode(pairs).alias("task"))
-    wanted = tasks.groupBy("doc_id").agg(F.collect_set("task").alias("tasks"))
-    texts = docs.join(wanted, "doc_id").select(F.explode("tasks").alias("task"), "doc_id", "text")
+    tasks = nodes.withColumn("own", own).select(*TEXT_KEY, F.explode(pairs).alias("task"))
+    wanted = tasks.groupBy(*TEXT_KEY).agg(F.collect_set("task").alias("tasks"))
+    texts = docs.join(wanted, TEXT_KEY).select(F.explode("tasks").alias("task"), "doc_id", "text")
     links = _compared(texts.repartition("task").sortWithinPartitions("task"), shingle_words, similar_percent)
-    reached = connected_components(links)
+    # A doc_id with different texts links the classes of all of them.
+    several = known.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).filter("low < high")
+    own_links = known.select("doc_id", *same).join(several.select("doc_id"), "doc_id").join(least, same)
+    reached = connected_components(links.unionAll(own_links.select("doc_id", "class_id")))
 
-    members = signed.select("doc_id", *same).join(least, same, "left")
+    members = signed.select("doc_id", *same).join(least, same, "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     named = members.join(reached.withColumnRenamed("node", "class_id"), "class_id", "left")
-    component = F.coalesce("component", "class_id", "doc_id")
+    component = F.coalesce("component", "class_id")
     found = named.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
