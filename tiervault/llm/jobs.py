@@ -16,6 +16,7 @@ from tiervault.llm import (
     main_text,
     near_duplicates,
     packing,
+    pieces,
     quality_rules,
     secrets,
     sharding,
@@ -66,6 +67,18 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of a sentencepiece model and decoded again: number of ids and checksums of both."""
+    model = pieces.read_model()
+    docs = table(spark, folder, "documents")
+    made = docs.select("doc_id", pieces.encoded(docs["text"], model)["ids"].alias("ids"))
+    listed = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)
+    return made.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), listed.alias("ids_sha256"),
+        F.sha2(pieces.decoded(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, all spans, and a checksum over the basic kinds."""
 
