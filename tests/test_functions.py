@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tiervault.functions import event_columns, event_day, line_kind, priced_total, tier_price
-from tiervault.functions.jsonlines import with_line_kind
+from tiervault.functions import event_day, priced_total, tier_price
+from tiervault.functions.jsonlines import parse_event_lines, typed_value, with_line_kind, with_line_object
 
 
 def one(spark, col, value, schema="v string"):
@@ -32,6 +32,10 @@ def test_event_day(spark, text, day):
     assert one(spark, event_day(F.col("v")), text) == day
 
 
+def kind_of(spark, line):
+    return with_line_kind(spark.createDataFrame([(line,)], "line string")).first()["kind"]
+
+
 @pytest.mark.parametrize(
     "line, kind",
     [
@@ -50,12 +54,11 @@ def test_event_day(spark, text, day):
     ],
 )
 def test_line_kind(spark, line, kind):
-    assert one(spark, line_kind(F.col("v")), line) == kind
+    assert kind_of(spark, line) == kind
 
 
 def parse(spark, line):
-    df = spark.createDataFrame([(line,)], "v string").select(*event_columns(F.col("v")))
-    return df.first().asDict()
+    return parse_event_lines(spark.createDataFrame([(line,)], "line string")).first().asDict()
 
 
 def test_parse_keeps_text_and_rescues_extra_fields(spark):
@@ -100,7 +103,7 @@ def test_long_string_values_parse(spark):
     code = "spring-" * 2000
     row = parse(spark, '{"event_id": 5, "user_id": "u", "promo_code": "%s"}' % code)
     assert row["rescued_data"] == '{"promo_code": "%s"}' % code
-    assert one(spark, line_kind(F.col("v")), '{"promo_code": "%s"' % code) == "malformed"
+    assert kind_of(spark, '{"promo_code": "%s"' % code) == "malformed"
 
 
 @pytest.mark.parametrize(
@@ -138,3 +141,17 @@ def test_day_and_lag_do_not_depend_on_the_session_time_zone(spark):
 def test_only_standard_json_is_an_object(spark):
     lines = spark.createDataFrame([("{'event_id': 1}",), ('{"a": NaN}',), ('{"a": 1}',)], "line string")
     assert [r["kind"] for r in with_line_kind(lines).collect()] == ["malformed", "malformed", "object"]
+
+
+def test_typed_values_fit_or_are_null(spark):
+    line = '{"whole": 7, "wide": 92233720368547758080, "part": 1.5, "yes": true, "text": "7", "none": null, "list": [1]}'
+    obj = with_line_object(spark.createDataFrame([(line,)], "line string"))
+    fields = ["whole", "wide", "part", "yes", "text", "none", "list"]
+
+    def typed(kind):
+        return list(obj.select(*[typed_value(F.col("line_object")[f], kind).alias(f) for f in fields]).first())
+
+    assert typed("bigint") == [7, None, None, None, None, None, None]
+    assert typed("double") == [7.0, 92233720368547758080.0, 1.5, None, None, None, None]
+    assert typed("boolean") == [None, None, None, True, None, None, None]
+    assert typed("string") == ["7", "92233720368547758080", "1.5", "true", "7", None, "[1]"]

@@ -2,13 +2,18 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tiervault.sources.landing import read_landing_lines
+from tiervault.sources.storage import TableUnreadable
 from tiervault.sources.tables import COMMITTED_FILES, RAW_EVENTS
 from tiervault.streaming.dedup import first_deliveries, stream_first_deliveries
-from tiervault.streaming.ingest import IngestPaths, read_log, run_ingest
+from tiervault.streaming import file_log
+from tiervault.streaming.ingest import IngestPaths, read_appended, read_log, run_ingest
+from tiervault.streaming.typed import read_typed, run_typed_ingest
 
 
 def local(path):
@@ -179,3 +184,54 @@ def test_first_deliveries_from_a_folder_of_part_files(spark, scratch):
     raw.repartition(5).write.parquet(f"{scratch}/tier_events.parquet")
     out = stream_first_deliveries(spark, f"{scratch}/tier_events.parquet", f"{scratch}/first", f"{scratch}/_c")
     assert sorted(map(str, out.collect())) == sorted(map(str, first_deliveries(raw).collect())) and out.count() == 30
+
+
+def test_typed_ingest_infers_once_and_rescues_what_does_not_fit(spark, scratch):
+    p, types = paths_for(scratch), f"{scratch}/types"
+    put(p.landing_dir, "a.json", ['{"id": 1, "Plan": "x", "share": 0.5, "on": true, "plan": 3, "rescued_data": 1}', "junk"], dt.datetime(2026, 1, 5))
+    first = {r["field"]: tuple(r)[1:] for r in run_typed_ingest(spark, p, types).collect()}
+    assert first["id"] == ("bigint", 1, 0) and first["share"] == ("double", 1, 0) and first["rescued_data"] == ("bigint", 1, 0)
+    put(p.landing_dir, "b.json", ['{"id": "7", "Plan": 5, "share": 2, "on": null, "new": 1, "none": null}', '{"id": 2, "on": "no"}', "", "[]"], dt.datetime(2026, 1, 6))
+    put(p.landing_dir, "c.json", ['{"id": 1.5, "share": "half"}'], dt.datetime(2026, 1, 7))
+    second = {r["field"]: tuple(r)[1:] for r in run_typed_ingest(spark, p, types, files_per_batch=1).collect()}
+    assert second == {
+        "id": ("bigint", 1, 2), "Plan": ("string", 1, 0), "share": ("double", 1, 1), "on": ("boolean", 0, 1), "new": (None, 0, 1), "none": (None, 0, 0),
+    }
+    rows = read_typed(spark, p, types)
+    assert [f.simpleString() for f in rows.schema][:6] == [
+        "Plan:string", "id:bigint", "on:boolean", "plan_2:bigint", "rescued_data_2:bigint", "share:double",
+    ]
+    rescued = {r["rescued_data"] for r in rows.collect()}
+    assert rescued == {None, "junk", "[]", '{"id": "7", "new": 1, "none": null}', '{"on": "no"}', '{"id": 1.5, "share": "half"}'}
+    assert run_typed_ingest(spark, p, types).count() == 0 and rows.count() == 6
+
+
+def test_the_log_is_merged_and_read_back_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(file_log, "MERGE_PARTS", 2)
+    p = paths_for(scratch)
+    for i in range(9):
+        put(p.landing_dir, f"f{i}.json", FILE_OLD, dt.datetime(2026, 1, 10 + i))
+    run_ingest(spark, p, files_per_batch=1)
+    log = file_log.FileLog(spark, p.log_dir)
+    assert len(log.current) <= 4 and len(file_log.batch_parts(spark, p.log_dir)) == 9
+    assert sorted(r["file_path"] for r in read_log(spark, p).collect()) == [f"raw_json/f{i}.json" for i in range(9)]
+    again = IngestPaths(p.landing_dir, p.raw_dir, p.log_dir, f"{scratch}/_checkpoint2")
+    assert run_ingest(spark, again).count() == 9
+
+
+def test_rows_without_their_log_part_are_ingested_again_and_count_once(spark, scratch):
+    p = paths_for(scratch)
+    put(p.landing_dir, "a.json", FILE_B, dt.datetime(2026, 1, 5))
+    died = IngestPaths(p.landing_dir, p.raw_dir, f"{scratch}/other_log", f"{scratch}/_checkpoint1")
+    run_ingest(spark, died)  # its rows are there, but the log knows nothing of them
+    assert run_ingest(spark, p).count() == 2
+
+
+def test_a_lost_raw_file_is_an_error(spark, scratch):
+    p = paths_for(scratch)
+    put(p.landing_dir, "a.json", FILE_B, dt.datetime(2026, 1, 5))
+    run_ingest(spark, p)
+    data = next(f for f in Path(local(p.raw_dir)).rglob("*.parquet"))
+    data.rename(data.with_suffix(".lost"))
+    with pytest.raises(TableUnreadable):
+        read_appended(spark, p)

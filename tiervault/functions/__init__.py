@@ -1,26 +1,16 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
-from tiervault.functions.dates import days_between, event_day, hours_since_day_start, utc_day
-from tiervault.functions.jsonlines import (
-    DECLARED_FIELDS,
-    event_columns,
-    is_blank,
-    is_object_line,
-    line_kind,
-)
+from tiervault.functions.dates import event_day, hours_since_day_start, utc_day
+from tiervault.functions.jsonlines import DECLARED_FIELDS, is_blank
 from tiervault.functions.pricing import TIER_PRICES, cents, priced_total, tier_price, tier_price_exact
 
 __all__ = [
     "DECLARED_FIELDS",
     "TIER_PRICES",
     "cents",
-    "days_between",
-    "event_columns",
     "event_day",
     "hours_since_day_start",
     "is_blank",
-    "is_object_line",
-    "line_kind",
     "priced_total",
     "tier_price",
     "tier_price_exact",

@@ -41,8 +41,3 @@ def hours_since_day_start(ts: Column | str, day: Column | str) -> Column:
     """Hours from 00:00 UTC of ``day`` to the instant ``ts``."""
     seconds = F.unix_micros(as_col(ts)) / 1e6 - F.unix_date(as_col(day)).cast("long") * _SECONDS_PER_DAY
     return seconds / F.lit(3600.0)
-
-
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Whole days from ``earlier`` to ``later`` (negative when reversed)."""
-    return F.datediff(as_col(later), as_col(earlier))

@@ -12,6 +12,8 @@ its JSON type and order, so no Python touches a line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,27 +47,13 @@ def _wrapped(line: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", _STRICT)
 
 
-def parsed_fields(line: Column | str) -> Column:
-    """The line's JSON object as ``MAP<STRING, VARIANT>`` when it is an object line, else NULL.
+def with_line_object(df: DataFrame, line: str = "line", out: str = "line_object") -> DataFrame:
+    """Add ``out``: the line's object as ``MAP<STRING, VARIANT>``, NULL unless an object line.
 
     The line is parsed wrapped in brackets as a one-element array: ``from_json`` reads the
     first value only, so the wrapper turns most trailing content into a parse failure or a
     second element. Brackets outside string literals must also balance, which catches a
-    stray closing bracket that would end the wrapper early. For whole tables prefer
-    :func:`with_line_object`, which parses each line once.
-    """
-    c = as_col(line)
-    wrapped = _wrapped(c)
-    return F.when(_single_object(c, wrapped, F.regexp_replace(c, _STRING_LITERAL, "")), wrapped.getItem(0))
-
-
-def is_object_line(line: Column | str) -> Column:
-    """True when the line holds exactly one JSON object and nothing else."""
-    return F.coalesce(parsed_fields(line).isNotNull(), F.lit(False))
-
-
-def with_line_object(df: DataFrame, line: str = "line", out: str = "line_object") -> DataFrame:
-    """Add ``out``: the line's object as ``MAP<STRING, VARIANT>``, NULL unless an object line.
+    stray closing bracket that would end the wrapper early.
 
     The parse is its own projection, so Catalyst keeps one parse per line instead of
     inlining it into every expression that reads the object.
@@ -92,16 +80,6 @@ def with_line_kind(df: DataFrame, line: str = "line", out: str = "kind", obj: st
     return parsed.withColumn(out, kind)
 
 
-def line_kind(line: Column | str) -> Column:
-    """``'blank'``, ``'object'`` or ``'malformed'``."""
-    c = as_col(line)
-    return (
-        F.when(c.isNull() | is_blank(c), F.lit("blank"))
-        .when(is_object_line(c), F.lit("object"))
-        .otherwise(F.lit("malformed"))
-    )
-
-
 def _variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -119,10 +97,9 @@ def variant_whole_number(v: Column) -> Column:
     )
 
 
-def rescued_fields(fields: Column, declared: tuple[str, ...] = DECLARED_FIELDS) -> Column:
-    """Fields outside ``declared`` as a JSON object text in input order, or NULL if none."""
-    declared_arr = F.array(*[F.lit(d) for d in declared])
-    extra = F.filter(F.map_entries(fields), lambda e: ~F.array_contains(declared_arr, e["key"]))
+def rescued_fields(fields: Column, keep: Callable[[Column, Column], Column]) -> Column:
+    """The fields for which ``keep(name, value)`` holds, as a JSON object text in input order; NULL if none."""
+    extra = F.filter(F.map_entries(fields), lambda e: keep(e["key"], e["value"]))
     pairs = F.transform(
         extra,
         lambda e: F.concat(F.to_json(e["key"].cast("variant")), F.lit(": "), F.to_json(e["value"])),
@@ -130,33 +107,6 @@ def rescued_fields(fields: Column, declared: tuple[str, ...] = DECLARED_FIELDS)
     return F.when(F.size(extra) > 0, F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}")))
 
 
-def event_columns(line: Column | str) -> list[Column]:
-    """Raw-table event columns parsed from a non-blank landing line (column form).
-
-    Returns ``event_id, user_id, subscription_tier, transaction_date, channel,
-    rescued_data``. A numeric ``user_id`` becomes its decimal text; an ``event_id`` that is
-    not a whole number gives NULL. For whole tables use :func:`parse_event_lines`.
-    """
-    c = as_col(line)
-    return _event_columns(parsed_fields(c), c)
-
-
-def _event_columns(obj: Column, line: Column) -> list[Column]:
-    ok = obj.isNotNull()
-
-    def field(name: str) -> Column:
-        return obj.getItem(name)
-
-    return [
-        F.when(ok, variant_whole_number(field("event_id"))).cast("bigint").alias("event_id"),
-        F.when(ok, variant_text(field("user_id"))).alias("user_id"),
-        F.when(ok, variant_text(field("subscription_tier"))).alias("subscription_tier"),
-        F.when(ok, variant_text(field("transaction_date"))).alias("transaction_date"),
-        F.when(ok, variant_text(field("channel"))).alias("channel"),
-        F.when(ok, rescued_fields(obj)).otherwise(line).alias("rescued_data"),
-    ]
-
-
 def parse_event_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Event columns for each row of ``df`` (plus the ``keep`` columns), one parse per line."""
     parsed = with_line_object(df.select(*keep, line), line, "__obj")
@@ -173,7 +123,9 @@ def parse_event_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
         variant_text(F.col("__v_subscription_tier")).alias("subscription_tier"),
         variant_text(F.col("__v_transaction_date")).alias("transaction_date"),
         variant_text(F.col("__v_channel")).alias("channel"),
-        F.when(F.col("__obj").isNotNull(), rescued_fields(F.col("__obj"))).otherwise(F.col(line)).alias("rescued_data"),
+        F.when(F.col("__obj").isNotNull(), rescued_fields(F.col("__obj"), lambda name, _: ~name.isin(*DECLARED_FIELDS)))
+        .otherwise(F.col(line))
+        .alias("rescued_data"),
         *keep,
     )
 
@@ -193,3 +145,16 @@ def value_kind(v: Column) -> Column:
         .when(t == "BOOLEAN", F.lit("boolean"))
         .otherwise(F.lit("other"))
     )
+
+
+def typed_value(v: Column, spark_type: str) -> Column:
+    """A JSON value as ``bigint``, ``double``, ``boolean`` or ``string``; NULL if it is null or doesn't fit.
+
+    Every value fits ``string``, every number ``double``, and whole numbers within 64 bits fit ``bigint``.
+    """
+    if spark_type == "string":
+        return variant_text(v)
+    if spark_type == "bigint":
+        return variant_whole_number(v)
+    kinds = {"double": ("whole", "wide", "fraction"), "boolean": ("boolean",)}[spark_type]
+    return F.when(value_kind(v).isin(*kinds), F.try_variant_get(v, "$", spark_type))

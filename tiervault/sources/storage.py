@@ -185,10 +185,25 @@ def part_data_path(spark: SparkSession, root: str, part: str) -> str | None:
     return None if attempt is None else f"{part_path}/{attempt}"
 
 
+def require_files(spark: SparkSession, path: str) -> None:
+    """Raise :class:`TableUnreadable` unless every file that the completion mark of ``path`` lists is there in full."""
+    part, attempt = path.rsplit("/", 1)
+    listed = json.loads(read_text(spark, f"{part}/{MARKER}.{attempt}") or "{}")
+    there = file_sizes(spark, path) if listed and exists(spark, path) else {}
+    lost = [name for name, size in listed.items() if there.get(name) != size]
+    if lost:
+        raise TableUnreadable(f"{path} has lost {len(lost)} of its {len(listed)} files, such as {lost[0]}")
+
+
 def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
-    """Union of the committed parts under ``root`` (an empty table when there are none)."""
+    """Union of the committed parts under ``root`` (an empty table when there are none).
+
+    Raises :class:`TableUnreadable` if one of them has lost a file.
+    """
     names = committed_parts(spark, root) if parts is None else parts
     paths = [p for p in (part_data_path(spark, root, n) for n in names) if p]
+    for path in paths:
+        require_files(spark, path)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -247,21 +262,12 @@ class SnapshotStore:
         path = self.data_path(v)
         if path is None:
             return None
-        self._require_files(path)
+        require_files(self.spark, path)
         try:
             return self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
         except Exception as exc:
             raise TableUnreadable(f"cannot read {self.path(v)}") from exc
 
-    def _require_files(self, path: str) -> None:
-        """Raise unless every file that the completion mark lists is there in full."""
-        part, attempt = path.rsplit("/", 1)
-        listed = json.loads(read_text(self.spark, f"{part}/{MARKER}.{attempt}") or "{}")
-        there = file_sizes(self.spark, path) if listed and exists(self.spark, path) else {}
-        lost = [name for name, size in listed.items() if there.get(name) != size]
-        if lost:
-            raise TableUnreadable(f"{path} has lost {len(lost)} of its {len(listed)} files, such as {lost[0]}")
-
     def write(self, df: DataFrame, version: int | None = None, writer: Writer | None = None) -> int:
         """Write ``df`` as a new complete version (the next number unless given).
 
