@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiervault.operators import events, history, landing, quality, restatement, revenue, scd2, uploads
+from tiervault.operators import billing, conformed, events, history, landing, lifetime, quality, restatement, revenue, scd2, uploads, volume
 from tiervault.operators.forecast import forecast_mrr
 from tiervault.operators.propensity import upgrade_propensity_scores
 from tiervault.plans.backfill import replay_daily_refreshes
 from tiervault.plans.pipeline import utc_today
 from tiervault.sources import storage
-from tiervault.sources.clustered import write_clustered
+from tiervault.sources.clustered import write_clustered, write_two_way
 from tiervault.sources.landing import export_jsonl, inferred_types, read_exported
 from tiervault.sources.storage import SnapshotStore
 from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, conform, read_table
@@ -106,6 +106,23 @@ def bronze_clustered_copy(spark: SparkSession, lake_dir: str) -> DataFrame:
     return spark.read.schema(RAW_EVENTS).parquet(path).select(*RAW_EVENTS.fieldNames())
 
 
+def conformed_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every event once, with repaired tier and typed promotion fields, written to a table of its own."""
+    path = storage.scratch_dir(spark, "conformed") + "/events"
+    conformed.conformed_events(_raw(spark, lake_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def event_volume_shifts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Days on which a tier's daily number of events moved to a new level."""
+    return volume.event_volume_shifts(_raw(spark, lake_dir))
+
+
+def tier_at_event(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each valid event with the tier that the recorded history gives its user on that day."""
+    return billing.tier_at_event(_raw(spark, lake_dir), _dim(spark, lake_dir))
+
+
 def landing_jsonl_export(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Raw events exported as JSON Lines into a new landing folder, read back."""
     folder = storage.scratch_dir(spark, "export") + "/raw_json"
@@ -290,6 +307,23 @@ def mrr_bridge_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     return history.mrr_bridge(_dim(spark, lake_dir))
 
 
+def tier_survival_curve(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per tier, the share of spells that last longer than a number of days, open spells included."""
+    return lifetime.survival_curve(_dim(spark, lake_dir))
+
+
+def expected_lifetime_revenue(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What a subscriber of each tier will still pay, by the monthly moves between tiers."""
+    return lifetime.expected_lifetime_revenue(_dim(spark, lake_dir))
+
+
+def history_two_way_clustering(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The history rewritten so that lookups by user and by start date both skip most files."""
+    path = storage.scratch_dir(spark, "two-way") + "/user_profiles"
+    write_two_way(_dim(spark, lake_dir).select(*DIMENSION.fieldNames()), path, "user_id", "transaction_date")
+    return spark.read.schema(DIMENSION).parquet(path)
+
+
 def spell_duration_by_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Closed spells per tier: count, mean and longest length in days."""
     return history.spell_duration_by_tier(_dim(spark, lake_dir))

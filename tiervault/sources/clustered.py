@@ -33,3 +33,16 @@ def write_clustered(df: DataFrame, path: str, column: str, *, rows_per_file: int
     placed = placed.withColumn("place", F.when(spread, F.xxhash64(*df.columns)).otherwise(0))
     ranges = placed.repartitionByRange(max(1, -(-rows // rows_per_file)), "segment", column, "place")
     ranges.sortWithinPartitions("segment", column).drop("place").write.partitionBy("segment").parquet(path)
+
+
+def write_two_way(df: DataFrame, path: str, first: str, second: str, *, rows_per_file: int = 2_000_000) -> None:
+    """Write ``df`` into the new folder ``path`` so that a lookup by either column skips most files.
+
+    The table is cut into as many ranges of ``first`` as each of them is then cut into ranges of ``second``: of n
+    files, a value of either column lies in about the square root of n. A value of ``first`` with very many
+    rows is spread over several of its ranges, one of ``second`` over neighbouring files.
+    """
+    files = max(1, -(-df.count() // rows_per_file))
+    ranges = df.repartitionByRange(max(1, round(files**0.5)), first, second).withColumn("range", F.spark_partition_id())
+    placed = ranges.withColumn("place", F.xxhash64(*df.columns)).repartitionByRange(files, "range", second, "place")
+    placed.sortWithinPartitions(first, second).drop("range", "place").write.parquet(path)
