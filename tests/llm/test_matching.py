@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 from tests.llm.texts import documents, prose, texts
 from tiervault.llm import decontamination, near_duplicates, secrets, sharding
 from tiervault.llm.components import connected_components
+from tiervault.llm.textblock import TextBlock
 
 
 def shingles(text, size):
@@ -99,9 +101,9 @@ def test_leaks_survive_reordering_case_and_punctuation(spark):
     ]
     docs = documents(spark, rows)
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found == {(1, 3), (2, 3), (3, 4), (None, 5)}
+    assert found == {(1, 3), (2, 3), (3, 4), (5, 92), (None, 5)}
     clean = decontamination.without_leaks(docs, benchmark)
-    assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {4, 5, 6, 7, 8}
+    assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {4, 6, 7, 8}
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(rows)
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
@@ -113,6 +115,41 @@ def test_tiling_marks_the_longest_first():
     assert decontamination.tiled(item[:4].astype(np.uint64), item.astype(np.uint64)) == 0
 
 
+def greedy(text, item, least):
+    """Tiling by its definition: look at every pair of places for the longest match, mark it, start over."""
+    used_text, used_item = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] and i + n not in used_text and j + n not in used_item:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best
+        if n < least:
+            return len(used_item)
+        used_text |= set(range(-i, -i + n))
+        used_item |= set(range(-j, -j + n))
+
+
+def test_tiling_equals_its_definition():
+    rng = np.random.default_rng(11)
+    for k in range(300):
+        text, item = (rng.integers(0, 2 + k % 3, rng.integers(1, 30)).astype(np.uint64) for _ in range(2))
+        assert decontamination.tiled(text, item, 2 + k % 2) == greedy(text.tolist(), item.tolist(), 2 + k % 2)
+
+
+def test_a_long_text_of_one_repeated_piece_takes_seconds():
+    """Made up: openings of tokens that never end, and a word that text and item both repeat."""
+    begin = time.perf_counter()
+    text = "eyJ" * 350_000 + " password: hunter22"
+    assert secrets.Scanner().spans(pa.array([text]))[0] == [("assign", 1_050_001, len(text))]
+    known = decontamination.Benchmark.of([1, 2], ["again " * 1000, "again and again"])
+    assert [i for i, _ in known.found_in(TextBlock([b"again " * 170_000]), 0.7)[0]] == [0]
+    assert time.perf_counter() - begin < 60
+
+
 def test_secrets_equal_regular_expressions(spark):
     """The credentials are made up from parts that nearly form one."""
     rng = random.Random(3)
@@ -149,3 +186,25 @@ def test_shards_keep_rows_and_limit(spark):
     dealt = 110 * 3  # copies are dealt within each partition
     assert all(sum(sizes) <= limit + dealt or len(sizes) == 1 for sizes in filled.values())
     assert sharding.with_shards(docs.limit(0), limit)[0].count() == 0
+
+
+def test_a_family_of_near_copies_costs_in_proportion_to_its_size(spark):
+    """Signatures that agree in 97 % of their values, as those of near copies do, and a few that join the family late."""
+
+    def compared(n):
+        rng = np.random.default_rng(4)
+        base = rng.integers(1, 1 << 30, near_duplicates.MINWISE_HASHES)
+        own = rng.integers(1, 1 << 30, (n, len(base)))
+        minwise = np.where(rng.random(own.shape) < 0.03, own, base).tolist()
+        rows = [(i, i, 100, m) for i, m in enumerate(minwise)]
+        classes = spark.createDataFrame(rows, "doc_id long, text_hash long, n_shingles long, minwise array<int>").cache()
+        first = classes.selectExpr("*", "doc_id AS component")
+        families = near_duplicates._nodes_to_compare(first, 0.8, near_duplicates.FAMILY_TREES, near_duplicates.FIRST_LEVELS)
+        late = classes.selectExpr("*", "IF(doc_id < 5, doc_id, 5) AS component")
+        rest = near_duplicates._nodes_to_compare(late, 0.8, near_duplicates.TREES, near_duplicates.MOST_LEVELS)
+        joined = classes.selectExpr("*", "0L AS component")
+        assert near_duplicates._nodes_to_compare(joined, 0.8, near_duplicates.TREES, near_duplicates.MOST_LEVELS).count() == 0
+        return near_duplicates._family_tasks(families).count(), near_duplicates._remaining_tasks(rest).count()
+
+    few, many = compared(1500), compared(6000)
+    assert many[0] <= 4.4 * few[0] and many[1] <= 4.4 * few[1]

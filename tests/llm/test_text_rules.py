@@ -10,7 +10,7 @@ from tests.llm.texts import documents, prose, texts
 from tiervault.llm import line_quality, quality_rules
 from tiervault.llm.crf import LinearChain, fit_chain
 from tiervault.llm.labelled import labelled_sample
-from tiervault.llm.textblock import text_blocks
+from tiervault.llm.textblock import TextBlock, text_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,6 +56,13 @@ def test_learned_rule_separates_and_keeps_columns(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in judged.items() if r["kept"]}
 
 
+def test_a_text_scores_alone_as_among_others():
+    weights = np.random.default_rng(7).normal(size=1 << quality_rules._BITS).astype(np.float32)
+    model, given = quality_rules.NgramModel(weights, 1.0, 0.0), [(t or "").encode() for t in texts(30)]
+    together = model.probability(TextBlock(given))
+    assert np.allclose(together, [model.probability(TextBlock([t]))[0] for t in given], atol=1e-9)
+
+
 def test_rules_without_usable_labels_use_counts_alone(spark):
     docs, labels = labelled(spark, 6)
     assert quality_rules.fit_ngram_model(docs, labels.limit(0)) is None

@@ -94,8 +94,8 @@ class Automaton:
     width: int
     dead: int
 
-    def ends(self, data: np.ndarray) -> np.ndarray:
-        """Ascending positions of the bytes with which some pattern ends, in one pass over ``data``.
+    def ends(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ascending positions of the bytes with which patterns end, and the bits of these patterns, in one pass over ``data``.
 
         The bytes are cut into lanes that advance together. A lane first assumes the start state;
         where the lane before it ended in another, it is run again until the states agree.
@@ -121,13 +121,18 @@ class Automaton:
             inner = at < LANES - 1
             at, state = at[inner] + 1, state[inner]
         step, lane = np.nonzero(np.repeat(self.accepts != 0, self.width)[seen])
-        return np.sort(lane * steps + step)
+        at, patterns = lane * steps + step, self.accepts[seen[step, lane] // self.width]
+        order = np.argsort(at)
+        return at[order], patterns[order]
 
     def matches(self, data: bytes, least_tail: int = 1) -> list[tuple[int, int]]:
         """Leftmost longest matches of a single anchored pattern, none overlapping.
 
         Of those, only the ones are returned in which at least ``least_tail`` positions accept: for a
         pattern that ends in a repeated class, that is the length of the closing run.
+
+        A state from which a walk once found no further end is not walked from again at the same place, so the
+        time grows with the length of the data even where matches begin everywhere and never end.
         """
         columns = self.column[np.frombuffer(data, np.uint8)]
         state, accepted = np.zeros(len(columns), self.moves.dtype), np.zeros(len(columns), bool)
@@ -136,17 +141,21 @@ class Automaton:
             state[len(columns) - k :] = self.dead
             accepted |= self.accepts[state // self.width] != 0
         found, resume = [], 0
-        moves, width, accepts, row = self.moves, self.width, self.accepts, columns.tolist()
+        hopeless: set[int] = set()
+        moves, width, accepts, row = self.moves.tolist(), self.width, self.accepts.tolist(), columns.tolist()
         for start in np.flatnonzero(accepted | (state != self.dead)).tolist():
             if start < resume:
                 continue
-            now, end, tail = 0, 0, 0
+            now, end, tail, since = 0, 0, 0, []
             for at in range(start, len(row)):
-                now = int(moves[now + row[at]])
-                if now == self.dead:
+                now = moves[now + row[at]]
+                place = at * len(moves) + now
+                if now == self.dead or place in hopeless:
                     break
+                since.append(place)
                 if accepts[now // width]:
-                    end, tail = at + 1, tail + 1
+                    end, tail, since = at + 1, tail + 1, []
+            hopeless.update(since)
             if end:
                 resume = end
                 if tail >= least_tail:

@@ -1,13 +1,15 @@
 """Benchmark passages in texts, by greedy string tiling.
 
-Shared runs of five words are the seeds that bring a text and a benchmark item together. The pair is
-then tiled: search for the longest matches between words not yet marked, by comparing hashes of all
-windows of one length (running Karp-Rabin), mark them, and go on with shorter windows. The share of
-the item's words that end up marked also counts a passage whose sentences were put in another order.
+Shared runs of five words are the seeds that bring a text and a benchmark item together; their hashes are
+compared for all windows of the text (running Karp-Rabin). The pair is then tiled: mark the longest match
+between words not yet marked, again and again. A match that an earlier one cuts short waits for its turn at its new
+length. The share of the item's words that end up marked also counts a passage whose sentences were put in
+another order. An item shorter than a seed has to occur as a whole.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +54,8 @@ class Benchmark:
     item: np.ndarray
     place: np.ndarray
     filter: np.ndarray
+    #: Items too short for a seed, by their number of words: hashes in order, and their numbers.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Benchmark:
@@ -64,7 +68,14 @@ class Benchmark:
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[seeds[order] >> np.uint64(64 - _FILTER_BITS)] = True
         words = [h[a:b] for a, b in zip(first, first[1:])]
-        return cls(ids, words, seeds[order], item[order], order - first[item[order]], known)
+        short = {}
+        for n in range(1, LEAST_MATCH):
+            numbers = np.flatnonzero(np.diff(first) == n)
+            if len(numbers):
+                whole_item = windows_hashed(h, n)[first[numbers]]
+                by_hash = np.argsort(whole_item, kind="stable")
+                short[n] = whole_item[by_hash], numbers[by_hash]
+        return cls(ids, words, seeds[order], item[order], order - first[item[order]], known, short)
 
     def found_in(self, block: TextBlock, least_coverage: float) -> list[list[tuple[int, float]]]:
         """Per text the items it holds, as (number, coverage)."""
@@ -74,11 +85,12 @@ class Benchmark:
         seeds = windows_hashed(h, LEAST_MATCH)
         at = np.flatnonzero(self.filter[seeds >> np.uint64(64 - _FILTER_BITS)])
         at = at[text[at] == text[at + LEAST_MATCH - 1]]
+        # A seed that a text repeats brings it to an item's places once.
+        at = at[np.unique(np.stack([text[at].astype(np.uint64), seeds[at]]), axis=1, return_index=True)[1]]
         low, high = np.searchsorted(self.seeds, seeds[at]), np.searchsorted(self.seeds, seeds[at], side="right")
-        shared = [
-            np.unique(np.stack([np.repeat(text[at], high - low), self.item[near], self.place[near]]), axis=1)
-            for near in [np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())]
-        ][0]
+        count = high - low
+        near = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.unique(np.stack([np.repeat(text[at], count), self.item[near], self.place[near]]), axis=1)
         pairs, start = np.unique(shared[:2], axis=1, return_index=True)
         for k, (t, item) in enumerate(pairs.T.tolist()):
             places = shared[2, start[k] : start[k + 1] if k + 1 < len(start) else None]
@@ -88,51 +100,59 @@ class Benchmark:
                 share = tiled(h[first[t] : first[t + 1]], words) / len(words)
                 if share >= least_coverage:
                     out[t].append((item, share))
+        for n, (hashes, numbers) in self.short.items():
+            windows = windows_hashed(h, n)
+            windows, owner = windows[text[: len(windows)] == text[n - 1 :]], text[: len(windows)][text[: len(windows)] == text[n - 1 :]]
+            low, high = np.searchsorted(hashes, windows), np.searchsorted(hashes, windows, side="right")
+            held = {(int(owner[k]), int(i)) for k in np.flatnonzero(high > low) for i in numbers[low[k] : high[k]]}
+            for t, item in sorted(held):
+                out[t].append((item, 1.0))
         return out
 
 
 def tiled(text: np.ndarray, item: np.ndarray, least: int = LEAST_MATCH) -> int:
-    """How many of the item's words greedy string tiling matches with words of the text."""
+    """How many of the item's words greedy string tiling matches with words of the text.
+
+    The longest match between open words is marked first; equal ones go by their place in the text, then in the item.
+    """
     open_text, open_item = np.ones(len(text), bool), np.ones(len(item), bool)
-    length = min(len(text), len(item))
-    while length >= least:
-        matches = _matches(text, item, open_text, open_item, length)
-        for size, a, b in sorted(matches, key=lambda m: (-m[0], m[1], m[2])):
-            if open_text[a : a + size].all() and open_item[b : b + size].all():
-                open_text[a : a + size] = False
-                open_item[b : b + size] = False
-        # What an overlap cut short may still match at this length.
-        if not matches:
-            length = max(length // 2, least) if length > least else 0
+    waiting = _matches(text, item, least)
+    heapq.heapify(waiting)
+    while waiting and _open_runs(open_item, least):
+        size, a, b = heapq.heappop(waiting)
+        both = open_text[a : a - size] & open_item[b : b - size]
+        if both.all():
+            open_text[a : a - size] = open_item[b : b - size] = False
+            continue
+        for begin, end in _open_runs(both, least):
+            heapq.heappush(waiting, (begin - end, a + begin, b + begin))
     return int((~open_item).sum())
 
 
-def _matches(text, item, open_text, open_item, length: int) -> list[tuple[int, int, int]]:
-    """Longest matches of at least ``length`` open words: (size, place in text, place in item)."""
-    def free(open_words: np.ndarray) -> np.ndarray:
-        total = np.concatenate([[0], np.cumsum(open_words)])
-        return np.flatnonzero(total[length:] - total[:-length] == length)
-
-    a, b = free(open_text), free(open_item)
-    in_text, in_item = windows_hashed(text, length)[a], windows_hashed(item, length)[b]
-    order = np.argsort(in_item, kind="stable")
-    low = np.searchsorted(in_item[order], in_text)
-    high = np.searchsorted(in_item[order], in_text, side="right")
-    found, covered = [], set()
-    for k in np.flatnonzero(high > low).tolist():
-        for j in b[order[low[k] : high[k]]].tolist():
-            i = int(a[k])
-            if (i - 1, j - 1) in covered:  # inside the match found one word earlier
-                covered.add((i, j))
-                continue
-            covered.add((i, j))
-            size = length
-            while (
-                i + size < len(text) and j + size < len(item) and open_text[i + size] and open_item[j + size]
-                and text[i + size] == item[j + size]
-            ):
-                size += 1
-            found.append((size, i, j))
+def _open_runs(is_open: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Start and end of every run of at least ``least`` open words."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], is_open.view(np.int8), [0]])))
+    starts, ends = edges[0::2], edges[1::2]
+    long = ends - starts >= least
+    return list(zip(starts[long].tolist(), ends[long].tolist()))
+
+
+def _matches(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Every match that can't be extended: (minus its size, place in text, place in item).
+
+    Goes through the item word by word with one number for each place in the text: the size of the match that ends there.
+    """
+    found: list[tuple[int, int, int]] = []
+    size = np.zeros(len(text) + 1, np.int32)
+    for j in range(len(item) + 1):
+        longer = np.zeros(len(text) + 1, np.int32)
+        if j < len(item):
+            longer[1:] = np.where(text == item[j], size[:-1] + 1, 0)
+        ended = np.flatnonzero(size >= least)
+        ended = ended[(ended == len(text)) | (longer[np.minimum(ended + 1, len(text))] == 0)]
+        n = size[ended]
+        found += zip((-n).tolist(), (ended - n).tolist(), (j - n).tolist())
+        size = longer
     return found
 
 
@@ -163,8 +183,8 @@ def _leaks(text: Column, known: Benchmark, id_type: str, least_coverage: float)
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, coverage.
 
-    Items of fewer than five words are never found, nor is anything in a NULL or empty text. Repeated
-    rows on either side give repeated rows.
+    An item of fewer than five words is found where all its words follow each other. Nothing is found in a
+    NULL or empty text, and no item without words. Repeated rows on either side give repeated rows.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
     found = docs.select("doc_id").limit(0).selectExpr("doc_id", f"CAST(NULL AS {kind}) AS item_id", "CAST(NULL AS DOUBLE) AS coverage")

@@ -65,7 +65,13 @@ def _ngrams(block: TextBlock):
         for k in range(size):
             grams = (grams << np.uint32(8)) | data[k : k + n]
         grams = ((grams + np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS)
-        yield grams.astype(np.int32), np.minimum(np.append(block.starts, len(data)), n)
+        # The line feed behind a text marks its end; what goes on past it is left out.
+        inside = np.ones(n + size, bool)
+        for k in range(size - 1):
+            inside[np.maximum(block.ends - k, 0)] = False
+        inside = inside[:n]
+        kept = np.concatenate([[0], np.cumsum(inside)])
+        yield grams[inside].astype(np.int32), kept[np.minimum(np.append(block.starts, len(data)), n)]
 
 
 def text_counts(block: TextBlock) -> dict[str, np.ndarray]:

@@ -1,6 +1,6 @@
 """Secrets in texts: all rules are searched in one pass over the bytes.
 
-One automaton holds every rule and finds the texts in which any of them ends. In those texts each
+One automaton holds every rule and tells in one pass which rules end in which texts. There, and only there, the
 rule's own automaton gives the exact spans: leftmost, longest, not overlapping within a rule.
 """
 
@@ -53,12 +53,15 @@ class Scanner:
         out: list[list[tuple[str, int, int]]] = []
         for block in text_blocks(texts, 2 << 20):
             found: list[list[tuple[str, int, int]]] = [[] for _ in range(block.n)]
-            hits = np.searchsorted(block.starts, self.all.ends(block.data), side="right") - 1
-            for k in np.unique(hits).tolist():
+            at, patterns = self.all.ends(block.data)
+            texts_hit, first = np.unique(np.searchsorted(block.starts, at, side="right") - 1, return_index=True)
+            ended = np.bitwise_or.reduceat(patterns, first) if len(first) else patterns
+            for k, rules in zip(texts_hit.tolist(), ended.tolist()):
                 data = block.data[block.starts[k] : block.ends[k]]
                 matches = [
                     (a, order, rule.kind, b)
                     for order, (rule, automaton) in enumerate(zip(self.rules, self.each))
+                    if rules >> order & 1
                     for a, b in automaton.matches(data.tobytes(), rule.least_tail)
                 ]
                 points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
