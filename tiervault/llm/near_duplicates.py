@@ -6,8 +6,11 @@ documents on by the values they have there. The number picked is such that two d
 threshold's similarity are expected to meet in one child. A node stops branching when it is small; then its
 documents are compared on their full sets. A pair that one tree parts is found by another.
 
-A large node whose documents no branching parts is compared in blocks, pair of blocks by pair of
-blocks, so no task holds more than two blocks. Links leave a comparison as stars, not as all pairs.
+Large families of near copies stay together however often their nodes branch. A first pass over a few trees
+therefore compares the documents of each node within blocks, together with the node's least document, which joins a
+family at a cost in proportion to its size. The main pass skips every node whose documents are all
+joined already, and in a large node compares only what lies outside its largest family with everything else,
+block by block. Links leave a comparison as stars, not as all pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ SIMILAR_PERCENT = 80
 #: With these, all trees miss a pair at the threshold about once in two thousand if its nodes branch MOST_LEVELS times,
 #: and less often if they stop earlier.
 TREES = 18
+#: Trees of the first pass, which finds large families.
+FAMILY_TREES = 2
 MINWISE_HASHES = 64
 #: Branching before nodes are first counted, and at most.
 FIRST_LEVELS = 3
@@ -112,29 +117,86 @@ def _branched(at: DataFrame, similarity: float) -> DataFrame:
     return chosen.withColumn("node", F.xxhash64("node", "pick", F.element_at("minwise", F.col("pick") + 1))).drop("pick")
 
 
-def _nodes_to_compare(classes: DataFrame, similarity: float) -> DataFrame:
-    """(node, doc_id, text_hash, parts): members of every node that stops branching; ``parts`` is its number of blocks."""
-    at = classes.select(*TEXT_KEY, "n_shingles", "minwise").withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))))
+def _blocks(members: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(members / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _nodes_to_compare(classes: DataFrame, similarity: float, trees: int, most_levels: int) -> DataFrame:
+    """(node, doc_id, text_hash, n_shingles, component): members of every node that stops branching.
+
+    Nodes whose members all share one component are left out.
+    """
+    member = ["node", *TEXT_KEY, "n_shingles", "component"]
+    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long")))
+    at = classes.select(*TEXT_KEY, "n_shingles", "component", "minwise").withColumn("node", roots)
     done = None
-    for level in range(1, MOST_LEVELS + 1):
+    for level in range(1, most_levels + 1):
         at = _branched(at, similarity)
         if level < FIRST_LEVELS:
             continue
-        placed = stored(at.select("node", *TEXT_KEY, "n_shingles"), "tree-level")
+        placed = stored(at.select(*member), "tree-level")
         nodes = placed.groupBy("node").agg(
-            F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("who")
-        ).filter("members > 1")
-        stops = F.col("members") <= (SMALL_NODE if level < MOST_LEVELS else 1 << 62)
+            F.count("*").alias("members"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("who"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        ).filter("low < high")
+        stops = F.col("members") <= (SMALL_NODE if level < most_levels else 1 << 62)
         # Nodes of the same members, in whichever tree, are compared once.
-        small = nodes.filter(stops).groupBy("members", "who").agg(F.min("node").alias("node"), F.max("shingles").alias("shingles"))
-        parts = F.ceil(F.greatest(F.col("members") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-        leaves = placed.join(small.select("node", parts.alias("parts")), "node").select("node", *TEXT_KEY, "parts")
+        small = nodes.filter(stops).groupBy("members", "who").agg(F.min("node").alias("node"))
+        leaves = placed.join(small.select("node"), "node")
         done = leaves if done is None else done.unionAll(leaves)
+        if level == most_levels:
+            break
         large = stored(nodes.filter(~stops).select("node"), "large-nodes")
         if large.isEmpty():
             break
-        at = placed.select("node", *TEXT_KEY).join(large, "node").join(classes.select(*TEXT_KEY, "n_shingles", "minwise"), TEXT_KEY)
-    return done
+        at = placed.join(large, "node").join(classes.select(*TEXT_KEY, "minwise"), TEXT_KEY)
+    return stored(done.select(*member), "node-members")
+
+
+def _family_tasks(members: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, task): each node in blocks, and its least document in all of them."""
+    nodes = members.groupBy("node").agg(
+        _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"), F.min(F.struct(*TEXT_KEY)).alias("least")
+    )
+    placed = members.join(nodes, "node")
+    own = F.pmod(F.xxhash64("node", *TEXT_KEY), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    mine = F.when(F.struct(*TEXT_KEY) == F.col("least"), every).otherwise(F.array(own))
+    return placed.select(*TEXT_KEY, F.explode(F.transform(mine, lambda k: F.xxhash64("node", k))).alias("task"))
+
+
+def _remaining_tasks(members: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, task): all pairs of each node but those within its largest component.
+
+    A small node is one task. In a large one the largest component and the rest are cut into blocks of their
+    own; every block of the rest meets every block.
+    """
+    parts = members.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    nodes = parts.groupBy("node").agg(F.max(F.struct("n", "component", "s")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    nodes = nodes.select(
+        "node", F.col("main.component").alias("main"), (_blocks(F.col("n"), F.col("s")) == 1).alias("small"),
+        _blocks(F.col("main.n"), F.col("main.s")).alias("main_blocks"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("rest_blocks"),
+    )
+    placed = members.join(nodes, "node")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node", *TEXT_KEY), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+    def task(kind: str, a: Column, b: Column) -> Column:
+        return F.xxhash64("node", F.lit(kind), a, b)
+
+    from_main = F.transform(every("rest_blocks"), lambda k: task("main", own("main_blocks"), k))
+    mine = own("rest_blocks")
+    from_rest = F.concat(
+        F.transform(every("main_blocks"), lambda k: task("main", k, mine)),
+        F.transform(every("rest_blocks"), lambda k: task("rest", F.least(k, mine), F.greatest(k, mine))),
+    )
+    tasks = F.when(F.col("small"), F.array("node")).when(F.col("component") == F.col("main"), from_main).otherwise(from_rest)
+    return placed.select(*TEXT_KEY, F.explode(tasks).alias("task"))
 
 
 def _stars(h: np.ndarray, bounds: np.ndarray, ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -234,19 +296,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     classes = stored(classes.select(*same, "first.*", "minwise"), "classes")
     least = classes.select(*same, F.col("doc_id").alias("class_id"))
 
-    nodes = _nodes_to_compare(classes, similar_percent / 100)
-    own = F.pmod(F.xxhash64("node", *TEXT_KEY), F.col("parts")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("node", F.least(k, F.col("own")), F.greatest(k, F.col("own")))
-    )
-    tasks = nodes.withColumn("own", own).select(*TEXT_KEY, F.explode(pairs).alias("task"))
-    wanted = tasks.groupBy(*TEXT_KEY).agg(F.collect_set("task").alias("tasks"))
-    texts = docs.join(wanted, TEXT_KEY).select(F.explode("tasks").alias("task"), "doc_id", "text")
-    links = _compared(texts.repartition("task").sortWithinPartitions("task"), shingle_words, similar_percent)
+    def links(tasks: DataFrame) -> DataFrame:
+        wanted = tasks.groupBy(*TEXT_KEY).agg(F.collect_set("task").alias("tasks"))
+        texts = docs.join(wanted, TEXT_KEY).select(F.explode("tasks").alias("task"), "doc_id", "text")
+        return _compared(texts.repartition("task").sortWithinPartitions("task"), shingle_words, similar_percent)
+
     # A doc_id with different texts links the classes of all of them.
     several = known.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).filter("low < high")
     own_links = known.select("doc_id", *same).join(several.select("doc_id"), "doc_id").join(least, same)
-    reached = connected_components(links.unionAll(own_links.select("doc_id", "class_id")))
+    own_links = own_links.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
+    similarity = similar_percent / 100
+    families = _nodes_to_compare(classes.withColumn("component", F.col("doc_id")), similarity, FAMILY_TREES, FIRST_LEVELS)
+    joined = connected_components(links(_family_tasks(families)).unionAll(own_links))
+    placed = classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    rest = _nodes_to_compare(placed, similarity, TREES, MOST_LEVELS)
+    reached = connected_components(links(_remaining_tasks(rest)).unionAll(joined))
 
     members = signed.select("doc_id", *same).join(least, same, "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     named = members.join(reached.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -261,4 +326,4 @@ def without_near_duplicates(
     """One document of each group of near duplicates, the one with the least doc_id, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, similar_percent)
     dropped = stored(groups.filter(~F.col("kept")).select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped.withColumnRenamed("doc_id", "dropped_id"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.alias("d").join(dropped.alias("x"), F.col("d.doc_id") == F.col("x.doc_id"), "left_anti")
