@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tiervault.operators.scd2 import refresh_from_events
 from tiervault.sources import storage
@@ -127,3 +128,13 @@ def test_a_snapshot_that_lost_a_file_is_unreadable(spark, scratch):
     storage.write_text(spark, f"{part}/{storage.MARKER}.{attempt}", '{"part-9.parquet": 10}')
     with pytest.raises(storage.TableUnreadable):
         store.read()
+
+
+def test_keys_below_by_halving(spark):
+    from tiervault.sources.clustered import _keys_below
+
+    for known in (["b"], ["b", "d"], ["a", "c", "e", "g", "i"], [f"k{i:03d}" for i in range(64)]):
+        keys = sorted({*known, "", "a", "bb", "d", "f", "k0305", "z", "é"})
+        df = spark.createDataFrame([(k,) for k in keys], "k string")
+        got = {r["k"]: r["n"] for r in df.select("k", _keys_below(F.col("k"), known).alias("n")).collect()}
+        assert got == {k: sum(x < k for x in known) for k in keys}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tiervault.sources.landing import read_landing_lines
 from tiervault.sources.storage import TableUnreadable
 from tiervault.sources.tables import COMMITTED_FILES, RAW_EVENTS
-from tiervault.streaming.dedup import first_deliveries, stream_first_deliveries
 from tiervault.streaming import file_log
+from tiervault.streaming.bursts import stream_bursts
+from tiervault.streaming.dedup import first_deliveries, stream_first_deliveries
 from tiervault.streaming.ingest import IngestPaths, read_appended, read_log, run_ingest
 from tiervault.streaming.typed import read_typed, run_typed_ingest
 
@@ -235,3 +236,22 @@ def test_a_lost_raw_file_is_an_error(spark, scratch):
     data.rename(data.with_suffix(".lost"))
     with pytest.raises(TableUnreadable):
         read_appended(spark, p)
+
+
+def test_bursts_are_lengthened_joined_and_replaced(spark, scratch):
+    """Days of January 2026; the second wave joins two bursts, the third repeats a delivery and brings another user."""
+    waves = [
+        [(1, "a", 1, "Basic"), (2, "a", 8, "Ultra"), (3, "a", 22, "Basic"), (4, "b", 5, None)],
+        [(5, "a", 15, "Basic")],
+        [(5, "a", 15, "Basic"), (None, "b", 13, "x"), (6, "c", 3, "Basic"), (7, None, 3, "Basic")],
+    ]
+    want = [
+        {("a", 1, 8, 2, 2), ("a", 22, 22, 1, 1), ("b", 5, 5, 1, 0)},
+        {("a", 1, 22, 4, 2), ("b", 5, 5, 1, 0)},
+        {("a", 1, 22, 4, 2), ("b", 5, 5, 1, 0), ("b", 13, 13, 0, 1), ("c", 3, 3, 1, 1)},
+    ]
+    for rows, bursts in zip(waves, want):
+        made = [(i, u, tier, f"2026-01-{d:02d}", None, None, "f", dt.datetime(2026, 2, 1)) for i, u, d, tier in rows]
+        spark.createDataFrame(made, RAW_EVENTS).write.mode("append").parquet(f"{scratch}/raw")
+        found = stream_bursts(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/_checkpoint", files_per_batch=2)
+        assert {(r["user_id"], r["first_day"].day, r["last_day"].day, r["events"], r["tiers"]) for r in found.collect()} == bursts

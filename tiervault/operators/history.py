@@ -46,10 +46,11 @@ def month_end_range(dim: DataFrame) -> tuple:
     return row["lo"], row["hi"]
 
 
-def monthly_active_counts(dim: DataFrame, until: dt.date | None = None) -> DataFrame:
+def monthly_active_counts(dim: DataFrame, until: dt.date | None = None, by: tuple[str, ...] = ("subscription_tier",)) -> DataFrame:
     """Rows valid at each month end per exact tier: ``(month_end, subscription_tier, users)``.
 
-    The last month end is ``until``, by default that of the latest spell start.
+    The last month end is ``until``, by default that of the latest spell start. ``by`` names the columns
+    to count by instead of the tier.
 
     A spell is valid on the month ends from the end of its start month up to the last month
     end before its ``end_date``. Each spell adds +1 at its first month end and -1 after its
@@ -59,26 +60,26 @@ def monthly_active_counts(dim: DataFrame, until: dt.date | None = None) -> DataF
     """
     lo, hi = month_end_range(dim)
     if lo is None:
-        return dim.sparkSession.createDataFrame([], "month_end date, subscription_tier string, users long")
+        return dim.select(F.lit(None).cast("date").alias("month_end"), *by, F.lit(0).cast("long").alias("users")).limit(0)
     hi_lit = F.lit(until or hi).cast("date")
     rows = _keyed(dim).select(
-        "subscription_tier",
+        *by,
         F.last_day("transaction_date").alias("first_me"),
         F.when(F.col("end_date").isNotNull(), F.date_sub(F.trunc("end_date", "month"), 1)).alias("last_me"),
     ).where(F.col("last_me").isNull() | (F.col("last_me") >= F.col("first_me")))
-    plus = rows.select("subscription_tier", F.col("first_me").alias("month_end"), F.lit(1).alias("delta"))
+    plus = rows.select(*by, F.col("first_me").alias("month_end"), F.lit(1).alias("delta"))
     minus = rows.where(F.col("last_me").isNotNull()).select(
-        "subscription_tier", F.last_day(F.add_months("last_me", 1)).alias("month_end"), F.lit(-1).alias("delta")
+        *by, F.last_day(F.add_months("last_me", 1)).alias("month_end"), F.lit(-1).alias("delta")
     )
     deltas = (
         plus.unionByName(minus)
         .where(F.col("month_end") <= hi_lit)
-        .groupBy("subscription_tier", "month_end")
+        .groupBy(*by, "month_end")
         .agg(F.sum("delta").alias("delta"))
     )
-    w = Window.partitionBy("subscription_tier").orderBy("month_end")
+    w = Window.partitionBy(*by).orderBy("month_end")
     level = deltas.select(
-        "subscription_tier",
+        *by,
         "month_end",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("users"),
         F.lead("month_end").over(w).alias("next_change"),
@@ -90,8 +91,8 @@ def monthly_active_counts(dim: DataFrame, until: dt.date | None = None) -> DataF
     )
     return (
         level.where(F.col("users") > 0)
-        .select("subscription_tier", "users", F.explode(months).alias("month_end"))
-        .select("month_end", "subscription_tier", F.col("users").cast("long").alias("users"))
+        .select(*by, "users", F.explode(months).alias("month_end"))
+        .select("month_end", *by, F.col("users").cast("long").alias("users"))
     )
 
 

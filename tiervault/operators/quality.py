@@ -82,47 +82,38 @@ def validate_layers(spark: SparkSession, layers: Mapping[str, Callable[[], DataF
     return report
 
 
-def _check(name: str, value) -> list:
-    return [F.lit(name).alias("check"), value.cast("bigint").alias("violations")]
+def _violations(counts: DataFrame) -> DataFrame:
+    """A one-row table of counts as one row per check, named after its column."""
+    rows = [F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("violations")) for c in counts.columns]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def check_counts(raw: DataFrame, files: DataFrame, dim: DataFrame, report: DataFrame) -> DataFrame:
     """Reconcile counts across layers; one row per check with its violation count.
 
-    Lazy: the checks are one-row aggregates unioned together, so the caller's action runs
-    them as one job. The raw table is aggregated once per file and once per valid user, the
-    dimension once per user, and every comparison is made on those aggregates.
+    Two aggregates answer all checks: one over files, one over users. The raw table is read once for each, every
+    other table once.
     """
-    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("found"))
     logged = files.select("file_path", "rows_written")
-    file_rows = (
-        logged.join(per_file, logged["file_path"] == per_file["source_file"], "left")
-        .agg(*_check("file_rows", F.count_if(F.coalesce(per_file["n"], F.lit(0)) != logged["rows_written"])))
-    )
-    orphan_rows = per_file.join(logged, per_file["source_file"] == logged["file_path"], "left_anti").agg(
-        *_check("orphan_rows", F.coalesce(F.sum("n"), F.lit(0)))
-    )
-    per_user = (
-        dim.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count_if(F.col("is_active")).alias("active"))
-    )
-    no_active = per_user.agg(*_check("no_active_row", F.count_if(F.col("active") == 0)))
-    several = per_user.agg(*_check("several_active", F.count_if(F.col("active") >= 2)))
-    event_users = valid_events(raw).select("user_id").distinct()
-    missing = event_users.join(per_user.select("user_id"), "user_id", "left_anti").agg(
-        *_check("missing_users", F.count(F.lit(1)))
-    )
-    totals = report.select(F.col("total_active_users").alias("g"), F.lit(0).cast("long").alias("s")).unionByName(
-        per_user.select(F.lit(0).cast("long").alias("g"), F.col("active").alias("s"))
-    )
-    gold_vs_silver = totals.agg(
-        *_check("gold_vs_silver", F.abs(F.coalesce(F.sum("g"), F.lit(0)) - F.coalesce(F.sum("s"), F.lit(0))))
-    )
-    out = file_rows
-    for part in (orphan_rows, no_active, several, missing, gold_vs_silver):
-        out = out.unionByName(part)
-    return out
+    both = logged.join(per_file, logged["file_path"] == per_file["source_file"], "full")
+    found = F.coalesce("found", F.lit(0))
+    by_file = both.agg(
+        F.count_if(F.col("file_path").isNotNull() & (found != F.col("rows_written"))).alias("file_rows"),
+        F.coalesce(F.sum(F.when(F.col("file_path").isNull(), found)), F.lit(0)).alias("orphan_rows"),
+    )
+
+    held = dim.where(F.col("user_id").isNotNull()).select("user_id", F.col("is_active").alias("active"), F.lit(True).alias("held"))
+    sent = valid_events(raw).select("user_id", F.lit(False).alias("active"), F.lit(False).alias("held"))
+    users = held.unionAll(sent).groupBy("user_id").agg(F.count_if("active").alias("active"), F.max("held").alias("held"))
+    totals = users.unionByName(report.select("total_active_users"), allowMissingColumns=True)
+    by_user = totals.agg(
+        F.count_if(F.col("held") & (F.col("active") == 0)).alias("no_active_row"),
+        F.count_if(F.col("active") >= 2).alias("several_active"),
+        F.count_if(~F.col("held")).alias("missing_users"),
+        F.abs(F.coalesce(F.sum("total_active_users"), F.lit(0)) - F.coalesce(F.sum("active"), F.lit(0))).alias("gold_vs_silver"),
+    )
+    return _violations(by_file).unionAll(_violations(by_user))
 
 
 def _schema_differs(df: DataFrame, expected: T.StructType) -> int:

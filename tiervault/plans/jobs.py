@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiervault.operators import billing, conformed, events, history, landing, lifetime, quality, restatement, revenue, scd2, uploads, volume
+from tiervault.operators import billing, conformed, drops, events, history, landing, lifetime, quality, restatement, revenue, scd2, uploads, volume
 from tiervault.operators.forecast import forecast_mrr
 from tiervault.operators.propensity import upgrade_propensity_scores
 from tiervault.plans.backfill import replay_daily_refreshes
@@ -297,6 +297,11 @@ def tier_churn_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
     return history.tier_churn_by_month(_dim(spark, lake_dir))
 
 
+def revenue_drop_segments(spark: SparkSession, lake_dir: str, month_end=None) -> DataFrame:
+    """The fewest tier, channel and first-month segments that explain the revenue lost in a month."""
+    return drops.revenue_drop_segments(_raw(spark, lake_dir), _dim(spark, lake_dir), month_end)
+
+
 def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Share of each first-spell month's users who still hold a paid tier N months later."""
     return history.cohort_retention(_dim(spark, lake_dir))

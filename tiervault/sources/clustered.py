@@ -6,10 +6,27 @@ min/max statistics. A key with more rows than a file should hold gets files that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _keys_below(key: Column, known: list) -> Column:
+    """How many of the ordered ``known`` keys are less than ``key``, by halving the range that is left."""
+    ordered = F.array(*[F.lit(k) for k in known])
+
+    def halve(left: Column, _: Column) -> Column:
+        middle = F.floor((left["low"] + left["high"]) / 2).cast("int")
+        less = F.get(ordered, middle) < key
+        open_yet = left["low"] < left["high"]
+        return F.struct(
+            F.when(open_yet & less, middle + 1).otherwise(left["low"]).alias("low"),
+            F.when(open_yet & ~less, middle).otherwise(left["high"]).alias("high"),
+        )
+
+    whole = F.struct(F.lit(0).alias("low"), F.lit(len(known)).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(len(known).bit_length())), whole, halve)["low"]
+
+
 def write_clustered(df: DataFrame, path: str, column: str, *, rows_per_file: int = 5_000_000) -> None:
     """Write ``df`` into the new folder ``path``, about ``rows_per_file`` rows to a file.
 
@@ -25,10 +42,10 @@ def write_clustered(df: DataFrame, path: str, column: str, *, rows_per_file: int
 
     segment, spread = F.lit(0), key.isNull()
     if numerous:
-        known = F.array(*[F.lit(k) for k in numerous])
-        alone = F.array_contains(known, key)
-        segment = 2 * F.size(F.filter(known, lambda k: k < key)) + alone.cast("int")
-        spread = spread | alone
+        below = _keys_below(key, sorted(numerous))
+        alone = F.get(F.array(*[F.lit(k) for k in sorted(numerous)]), below) == key
+        segment = 2 * below + F.coalesce(alone, F.lit(False)).cast("int")
+        spread = spread | F.coalesce(alone, F.lit(False))
     placed = df.withColumn("segment", F.when(key.isNull(), -1).otherwise(segment))
     placed = placed.withColumn("place", F.when(spread, F.xxhash64(*df.columns)).otherwise(0))
     ranges = placed.repartitionByRange(max(1, -(-rows // rows_per_file)), "segment", column, "place")

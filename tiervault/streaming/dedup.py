@@ -34,6 +34,17 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     return _flatten(_first_copy(raw.where(F.col("event_id").isNotNull())))
 
 
+def raw_stream(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw table at ``raw_dir``, a file or a folder of files, as a stream."""
+    reader = spark.readStream.schema(RAW_EVENTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if not storage.is_folder(spark, raw_dir):  # a stream watches folders: take the one file of its folder
+        raw_dir, name = raw_dir.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(raw_dir)
+
+
 def stream_first_deliveries(
     spark: SparkSession,
     raw_dir: str,
@@ -43,13 +54,7 @@ def stream_first_deliveries(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the raw table at ``raw_dir``, a file or a folder of files, and return the first delivery of each event id."""
-    reader = spark.readStream.schema(RAW_EVENTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    if not storage.is_folder(spark, raw_dir):  # a stream watches folders: take the one file of its folder
-        raw_dir, name = raw_dir.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(raw_dir).where(F.col("event_id").isNotNull())
+    stream = raw_stream(spark, raw_dir, files_per_batch).where(F.col("event_id").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         storage.write_part(_flatten(batch), out_dir, f"batch={batch_id:09d}")
