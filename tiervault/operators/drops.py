@@ -38,11 +38,12 @@ class _Segment:
 
     values: tuple
     lost: int = 0
+    cells: int = 0
     parts: dict = field(default_factory=dict)
 
-    def best(self, most: int) -> list[tuple[int, tuple]]:
-        """For 0, 1, 2 ... up to ``most`` segments within this one that don't overlap: the most they lost, and which."""
-        found: list[tuple[int, tuple]] = [(0, ())]
+    def best(self, most: int) -> list[tuple[int, int, tuple]]:
+        """For 0, 1, 2 ... up to ``most`` segments within this one that don't overlap: the most they lost, their cells, and which."""
+        found: list[tuple[int, int, tuple]] = [(0, 0, ())]
         for part in self.parts.values():
             more = part.best(most)
             a, b = np.array([f[0] for f in found]), np.array([m[0] for m in more])
@@ -50,10 +51,10 @@ class _Segment:
             for k in range(min(len(a) + len(b) - 1, most + 1)):
                 i = np.arange(max(0, k - len(b) + 1), min(k, len(a) - 1) + 1)
                 at = int(i[np.argmax(a[i] + b[k - i])])
-                joined.append((int(a[at] + b[k - at]), found[at][1] + more[k - at][1]))
+                joined.append((int(a[at] + b[k - at]), found[at][1] + more[k - at][1], found[at][2] + more[k - at][2]))
             found = joined
-        if self.values and self.lost > 0 and (len(found) == 1 or self.lost >= found[1][0]):
-            found[1:2] = [(self.lost, (self.values,))]
+        if self.values and self.lost > 0 and (len(found) == 1 or (self.lost, -self.cells) >= (found[1][0], -found[1][1])):
+            found[1:2] = [(self.lost, self.cells, (self.values,))]
         return found
 
 
@@ -63,14 +64,14 @@ def fewest_segments(lost: Mapping[tuple, int], share: float = EXPLAINED) -> list
     ``lost`` gives for each cell, a tuple of attribute values, what it lost; a gain is negative. A segment
     fixes one or more attributes, as {attribute number: value}; it loses what its cells lose less what they gain. Segments
     don't overlap: they come from cutting the cells by one attribute after another, in the order that
-    needs the fewest. Of equally many segments those that lost most win, then those that fix fewer attributes.
+    needs the fewest. Of equally many segments those that lost most win, then those with the fewest cells, then with the fewest attributes.
     """
     falls = sorted((v for v in lost.values() if v > 0), reverse=True)
     wanted = share * sum(falls)
     if not falls:
         return []
     most = int(np.searchsorted(np.cumsum(falls), wanted)) + 1  # so many single cells would do
-    best: tuple[tuple[int, int, int], list] | None = None
+    best: tuple[tuple[int, int, int, int], list] | None = None
     for order in permutations(range(len(next(iter(lost))))):
         root = _Segment(())
         for cell, value in lost.items():
@@ -79,8 +80,9 @@ def fewest_segments(lost: Mapping[tuple, int], share: float = EXPLAINED) -> list
                 values = tuple(cell[k] for k in order[: depth + 1])
                 segment = segment.parts.setdefault(values, _Segment(values))
                 segment.lost += value
-        for count, (value, chosen) in enumerate(root.best(most)):
-            rank = count, -value, sum(map(len, chosen))
+                segment.cells += 1
+        for count, (value, cells, chosen) in enumerate(root.best(most)):
+            rank = count, -value, cells, sum(map(len, chosen))
             if value >= wanted and (best is None or rank < best[0]):
                 best = rank, [dict(zip(order, values)) for values in chosen]
     return best[1] if best else []
