@@ -50,7 +50,7 @@ def test_documents_come_back_from_their_ids(spark):
     rows = list(enumerate(texts(30) + HARD))
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     docs = documents(spark, rows).repartition(3)
-    made = docs.select("doc_id", pieces.encoded(docs["text"], model).alias("e")).select("doc_id", "e.*")
+    made = pieces.encode_documents(docs, model)
     found = made.select("doc_id", "ids", pieces.decoded(made["ids"], model).alias("text"))
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     assert {r["doc_id"]: (r["ids"], r["text"]) for r in found.collect()} == {

@@ -70,8 +70,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as ids of a sentencepiece model and decoded again: number of ids and checksums of both."""
     model = pieces.read_model()
-    docs = table(spark, folder, "documents")
-    made = docs.select("doc_id", pieces.encoded(docs["text"], model)["ids"].alias("ids"))
+    made = pieces.encode_documents(table(spark, folder, "documents"), model)
     listed = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)
     return made.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), listed.alias("ids_sha256"),

@@ -11,11 +11,12 @@ and the model is asked once for each different word. The ids are those that the
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -26,7 +27,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The sign that stands for a space in pieces.
 SPACE_SIGN = "▁"
 #: A worker forgets the words it knows once they have more pieces than this.
-MAX_PIECES = 1_500_000
+MAX_PIECES = 800_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -112,7 +113,6 @@ class PieceEncoder:
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
         self.normaliser = Normaliser(proto.normalizer_spec)
-        self.whole = SentencePieceProcessor(model_proto=model)
         # Words are normalised before the library sees them.
         spec = proto.normalizer_spec
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
@@ -208,39 +208,43 @@ class PieceEncoder:
         return out
 
 
-_encoders: dict[int, PieceEncoder] = {}
+_loaded: dict[tuple[type, int], PieceEncoder | SentencePieceProcessor] = {}
 
 
-def piece_encoder(model: bytes) -> PieceEncoder:
-    """This worker's encoder for a model, kept from task to task."""
-    key = hash(model)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = PieceEncoder(model)
-    return _encoders[key]
+def _worker_copy(kind: type, model: bytes):
+    """This worker's encoder or processor for a model, kept from task to task."""
+    key = kind, hash(model)
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = PieceEncoder(model) if kind is PieceEncoder else SentencePieceProcessor(model_proto=model)
+    return _loaded[key]
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Ids, starts and ends of a text's pieces, without begin and end ids; starts and ends count bytes of the text.
+def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
+    """Per row of ``docs``: doc_id, and ids, starts and ends of the pieces of its text, without begin and end ids.
 
-    The pieces follow each other without a gap as far as normalisation keeps the text. Of several
-    pieces for one replaced character the last one covers it. NULL and empty texts have no pieces.
+    Starts and ends count bytes of the text. Pieces follow each other without a gap as far as normalisation keeps the
+    text; of several pieces for one replaced character the last one covers it. NULL and empty texts have
+    no pieces. Repeated rows stay, other columns are ignored. Results leave in portions of half a megabyte of text.
     """
 
-    @F.arrow_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
-        made = []
-        for block in text_blocks(texts):
-            data = block.data.tobytes()
-            parts = [data[a:b] for a, b in zip(block.starts.tolist(), block.ends.tolist())]
-            ids, first, last, bounds = piece_encoder(model).encode(parts)
-            places = pa.array(bounds.astype(np.int32))
-            lists = [pa.ListArray.from_arrays(places, pa.array(v.astype(np.int32))) for v in (ids, first, last)]
-            made.append(pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"]))
-        kind = pa.struct([(c, pa.list_(pa.int32())) for c in ("ids", "starts", "ends")])
-        return pa.concat_arrays(made) if made else pa.array([], kind)
-
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _worker_copy(PieceEncoder, model)
+        for batch in batches:
+            row = 0
+            for block in text_blocks(batch.column("text")):
+                data = block.data.tobytes()
+                parts = [data[a:b] for a, b in zip(block.starts.tolist(), block.ends.tolist())]
+                *columns, bounds = encoder.encode(parts)
+                places = pa.array(bounds.astype(np.int32))
+                lists = [pa.ListArray.from_arrays(places, pa.array(v.astype(np.int32))) for v in columns]
+                doc_ids = batch.column("doc_id").slice(row, block.n)
+                yield pa.RecordBatch.from_arrays([doc_ids, *lists], ["doc_id", "ids", "starts", "ends"])
+                row += block.n
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    pieces = "ids array<int>, starts array<int>, ends array<int>"
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, {pieces}")
 
 
 def decoded(ids: Column, model: bytes) -> Column:
@@ -248,7 +252,7 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        processor = piece_encoder(model).whole
+        processor = _worker_copy(SentencePieceProcessor, model)
         return pa.array([processor.decode(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows], pa.string())
 
     return decode(ids)
