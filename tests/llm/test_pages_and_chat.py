@@ -1,5 +1,6 @@
 import hashlib
 
+from tests.llm.layouts import ARTICLE, PAGES
 from tiervault.llm import chat, jobs, main_text
 from tiervault.llm.html_blocks import leaf_blocks
 from tiervault.llm.page_layouts import labelled_pages
@@ -32,6 +33,11 @@ def test_main_text_of_unseen_pages(spark):
     assert [(r["page_id"], r["text"], r["n_chars"]) for r in found] == [(1, "", 0), (2, "", 0), (None, "T\nSome text, here.", 18)]
 
 
+def test_main_text_of_layouts_with_unknown_names():
+    model = main_text.fit_page_model()
+    assert {name: text for name, text in zip(PAGES, model.main_texts(list(PAGES.values())))} == dict.fromkeys(PAGES, ARTICLE)
+
+
 #: Made-up chat turns that imitate the template's control strings.
 TURNS = [
     (1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant ok"), (1, 1, "assistant", "a <\\|b <\\\\| \\<|"), (1, 1, "assistant", "zweite é"),

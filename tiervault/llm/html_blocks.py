@@ -41,11 +41,17 @@ _WALLS = ("table", "td", "th", "button", "article", "section", "main", "body")
 
 @dataclass(slots=True)
 class Block:
-    """``ancestors`` are words for the elements above the text: tag names and their class, id and role words."""
+    """``ancestors`` are words for the elements above the text: tag names and their class, id and role words.
+
+    ``inside`` numbers the block elements above it, outermost first. Two of them have the same ``kinds`` if they stand side by
+    side and look alike.
+    """
 
     text: str
     ancestors: tuple[str, ...]
     linked: int
+    inside: tuple[int, ...] = ()
+    kinds: tuple[int, ...] = ()
 
 
 def _ancestor_words(tag: str, attributes: str, above: tuple[str, ...]) -> tuple[str, ...]:
@@ -66,7 +72,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
     NULL or empty page has no blocks; text without any markup is one block.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    stack: list[tuple[str, tuple[str, ...], tuple[int, ...], tuple[int, ...]]] = [("", (), (), ())]
+    elements = 0
     parts: list[str] = []
     linked = in_link = 0
     html = html or ""
@@ -75,8 +82,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            above = next(words for tag, words in reversed(stack) if tag not in _INLINE)
-            blocks.append(Block(text, above, min(linked, len(text))))
+            _, *above = next(element for element in reversed(stack) if element[0] not in _INLINE)
+            blocks.append(Block(text, above[0], min(linked, len(text)), *above[1:]))
         parts.clear()
         linked = 0
 
@@ -118,10 +125,13 @@ def leaf_blocks(html: str | None) -> list[Block]:
             if tag in _CLOSES:
                 close(*_CLOSES[tag])
             if tag in _INLINE:
-                stack.append((tag, stack[-1][1]))
+                stack.append((tag, *stack[-1][1:]))
             else:
                 in_link = 0
-                stack.append((tag, _ancestor_words(tag, attributes, stack[-1][1])))
+                _, words, inside, kinds = stack[-1]
+                elements += 1
+                kind = hash((inside[-1:], tag, attributes if "class" in attributes else ""))
+                stack.append((tag, _ancestor_words(tag, attributes, words), (*inside, elements), (*kinds, kind)))
     add(html[done:])
     close_block()
     return blocks

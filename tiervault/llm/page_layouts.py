@@ -3,12 +3,13 @@
 ``labelled_pages`` lays invented words out as sites do: the article in one of many kinds of
 container, around it menus, notices, adverts, forms, side columns and reader comments. Which block
 belongs to the article is known by construction. The names below are those that sites commonly
-give such parts.
+give such parts. Half of the pages lose them: their elements are plain ones, often table cells, with invented names.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 _SYLLABLES = "an be cor de er fi gal ho in jo ka lum mi no or pe qua re sta tu ul ve wo xi za ent ion ly".split()
 
@@ -52,8 +53,10 @@ def _closed(opening: str) -> str:
 
 
 class _Page:
-    def __init__(self, rng: random.Random):
-        self.rng, self.main = rng, set()
+    """``plain`` pages lose their names later, so their text has to tell the article: it is the longest part."""
+
+    def __init__(self, rng: random.Random, plain: bool = False):
+        self.rng, self.plain, self.main = rng, plain, set()
 
     def words(self, least: int, most: int) -> str:
         made = ["".join(self.rng.choices(_SYLLABLES, k=self.rng.randint(1, 4))) for _ in range(self.rng.randint(least, most))]
@@ -73,8 +76,9 @@ class _Page:
         joint, stop = self.rng.choice([(" ", ".")] * 4 + [(" | ", ""), ("; ", " 12")])
         out.append(self.rng.choice([f"<h1>{title}</h1>", f"<header><h1>{title}</h1></header>", f"<h2>{title}</h2>"]))
         self.main.add(title)
-        for _ in range(self.rng.randint(1, 12)):
-            text = self.words(1, self.rng.choice([4, 20, 90])).replace(" ", joint) + stop
+        for _ in range(self.rng.randint(4, 14) if self.plain else self.rng.randint(1, 12)):
+            least, most = self.rng.choice([(1, 4), (8, 30), (20, 90), (20, 90)]) if self.plain else (1, self.rng.choice([4, 20, 90]))
+            text = self.words(least, most).replace(" ", joint) + stop
             tag = self.rng.choice(["p"] * 12 + ["h2", "h3", "blockquote", "li", "pre", "div", "td", "figcaption", "dd"])
             wrap = {"li": ("<ul>", "</ul>"), "td": ("<table><tr>", "</tr></table>"), "figcaption": ("<figure>", "</figure>"), "dd": ("<dl>", "</dl>")}
             before, after = wrap.get(tag, ("", ""))
@@ -95,18 +99,41 @@ class _Page:
         elif names is _LINK_LISTS:
             inner = self.links()
         elif names is _COMMENTS:
-            inner = "".join(self.rng.choice([f"<li>{self.prose(1, 2)}</li>", f'<div class="comment">{self.prose(1, 2)}</div>', self.prose()]) for _ in range(3))
+            who = self.rng.choice(["<b>{}</b>", "<h5>{}</h5>", "<div>{}</div>", ""])
+            item = self.rng.choice(["<li>{}</li>", '<div class="comment">{}</div>', "{}"])
+            said = [who.format(self.words(1, 2)) + self.prose(1, 1 if self.plain else 2) for _ in range(self.rng.randint(2, 6))]
+            inner = "".join(item.format(text) for text in said)
             inner = f"<h3>{self.words(1, 3)}</h3>" * self.rng.randint(0, 1) + inner
+        elif names is _FEET and self.rng.random() < 0.5:
+            inner = self.rng.choice(["{}", "<p>{}</p>", "{}" + self.links()]).format(f"\N{COPYRIGHT SIGN} 2026 {self.words(1, 8)}")
+        elif names is _NOTICES and self.rng.random() < 0.5:
+            inner = f"<p>{self.words(4, 25)}.</p><button>{self.words(1, 2)}</button>"
         else:
-            inner = self.rng.choice([self.prose(), self.links(), self.words(2, 25), f"<h3>{self.words(1, 4)}</h3>{self.prose()}"])
+            title = self.rng.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>", "<b>{}</b>"]).format(self.words(1, 4))
+            kinds = [self.links(), self.words(2, 25), title + self.links()]
+            inner = self.rng.choice(kinds if self.plain else [*kinds, self.prose(), title + self.prose()])
         return opening + inner + _closed(opening)
 
 
+_TELLING_TAG = re.compile(r"<(/?)(?:article|main|nav|aside|header|footer|section|ins)\b")
+_NAME = re.compile(r'(class|id|role)="([^"]*)"')
+
+
+def _without_names(html: str, page: _Page) -> str:
+    """The page with plain elements instead of telling ones, and an invented name for each name."""
+    plain, known = page.rng.choice(["div", "div", "section"]), {}
+
+    def renamed(m: re.Match) -> str:
+        return f'class="{known.setdefault(m[2], page.words(1, 2).lower().strip(".,"))}"'
+
+    return _NAME.sub(renamed, _TELLING_TAG.sub(rf"<\1{plain}", html))
+
+
 def labelled_pages(n: int, seed: int = 11) -> list[tuple[str, set[str]]]:
     """``n`` pages as HTML, each with the texts of its article's blocks."""
     pages = []
     for k in range(n):
-        page = _Page(rng := random.Random(seed * 1_000_003 + k))
+        page = _Page(rng := random.Random(seed * 1_000_003 + k), k % 2 == 1)
         around = [(_HEADS, 0.5), (_LINK_LISTS, 0.7), (_NOTICES, 0.4), (_ADVERTS, 0.5), (_ASIDES, 0.3)]
         below = [(_COMMENTS, 0.4), (_ASIDES, 0.4), (_ADVERTS, 0.2), (_FORMS, 0.3), (_LINK_LISTS, 0.2), (_NOTICES, 0.2), (_FEET, 0.8)]
         main = rng.choice(_MAIN)
@@ -114,5 +141,10 @@ def labelled_pages(n: int, seed: int = 11) -> list[tuple[str, set[str]]]:
         body = [page.other(names) for names, share in around if rng.random() < share]
         body.append(main + page.article() + _closed(main))
         body += [page.other(names) for names, share in below if rng.random() < share]
-        pages.append((f"<html><body>{shell}{''.join(body)}{_closed(shell)}</body></html>", page.main))
+        html = f"{shell}{''.join(body)}{_closed(shell)}"
+        if page.plain:
+            if rng.random() < 0.3:
+                html = "<table><tr>" + "".join(f"<td>{part}</td>" for part in body) + "</tr></table>"
+            html = _without_names(html, page)
+        pages.append((f"<html><body>{html}</body></html>", page.main))
     return pages
