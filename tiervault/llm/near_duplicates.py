@@ -7,7 +7,7 @@ threshold's similarity are expected to meet in one child. A node stops branching
 documents are compared on their full sets. A pair that one tree parts is found by another.
 
 Large families of near copies stay together however often their nodes branch. A first pass over a few trees
-therefore compares the documents of each node within blocks, together with the node's least document, which joins a
+therefore compares the documents of each large node within blocks, together with the node's least document, which joins a
 family at a cost in proportion to its size. The main pass skips every node whose documents are all
 joined already, and in a large node compares only what lies outside its largest family with everything else,
 block by block. Links leave a comparison as stars, not as all pairs.
@@ -121,10 +121,11 @@ def _blocks(members: Column, shingles: Column) -> Column:
     return F.ceil(F.greatest(members / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
 
 
-def _nodes_to_compare(classes: DataFrame, similarity: float, trees: int, most_levels: int) -> DataFrame:
-    """(node, doc_id, text_hash, n_shingles, component): members of every node that stops branching.
+def _nodes_to_compare(classes: DataFrame, similarity: float, trees: int, most_levels: int, above: int = 1) -> DataFrame:
+    """(node, doc_id, text_hash, n_shingles, component, whole): members of every node that stops branching.
 
-    Nodes whose members all share one component are left out.
+    Nodes with at most ``above`` members are left out, and those whose members all share one component. ``whole`` nodes fit
+    into one task.
     """
     member = ["node", *TEXT_KEY, "n_shingles", "component"]
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long")))
@@ -136,13 +137,14 @@ def _nodes_to_compare(classes: DataFrame, similarity: float, trees: int, most_le
             continue
         placed = stored(at.select(*member), "tree-level")
         nodes = placed.groupBy("node").agg(
-            F.count("*").alias("members"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("who"),
+            F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("who"),
             F.min("component").alias("low"), F.max("component").alias("high"),
-        ).filter("low < high")
+        ).filter((F.col("low") < F.col("high")) & (F.col("members") > above))
         stops = F.col("members") <= (SMALL_NODE if level < most_levels else 1 << 62)
         # Nodes of the same members, in whichever tree, are compared once.
-        small = nodes.filter(stops).groupBy("members", "who").agg(F.min("node").alias("node"))
-        leaves = placed.join(small.select("node"), "node")
+        small = nodes.filter(stops).groupBy("members", "who").agg(F.min("node").alias("node"), F.max("shingles").alias("shingles"))
+        whole = (_blocks(F.col("members"), F.col("shingles")) == 1).alias("whole")
+        leaves = placed.join(small.select("node", whole), "node")
         done = leaves if done is None else done.unionAll(leaves)
         if level == most_levels:
             break
@@ -150,7 +152,7 @@ def _nodes_to_compare(classes: DataFrame, similarity: float, trees: int, most_le
         if large.isEmpty():
             break
         at = placed.join(large, "node").join(classes.select(*TEXT_KEY, "minwise"), TEXT_KEY)
-    return stored(done.select(*member), "node-members")
+    return stored(done.select(*member, "whole"), "node-members")
 
 
 def _family_tasks(members: DataFrame) -> DataFrame:
@@ -171,10 +173,11 @@ def _remaining_tasks(members: DataFrame) -> DataFrame:
     A small node is one task. In a large one the largest component and the rest are cut into blocks of their
     own; every block of the rest meets every block.
     """
+    small, members = members.filter("whole"), members.filter("NOT whole")
     parts = members.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     nodes = parts.groupBy("node").agg(F.max(F.struct("n", "component", "s")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
     nodes = nodes.select(
-        "node", F.col("main.component").alias("main"), (_blocks(F.col("n"), F.col("s")) == 1).alias("small"),
+        "node", F.col("main.component").alias("main"),
         _blocks(F.col("main.n"), F.col("main.s")).alias("main_blocks"),
         _blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("rest_blocks"),
     )
@@ -195,8 +198,8 @@ def _remaining_tasks(members: DataFrame) -> DataFrame:
         F.transform(every("main_blocks"), lambda k: task("main", k, mine)),
         F.transform(every("rest_blocks"), lambda k: task("rest", F.least(k, mine), F.greatest(k, mine))),
     )
-    tasks = F.when(F.col("small"), F.array("node")).when(F.col("component") == F.col("main"), from_main).otherwise(from_rest)
-    return placed.select(*TEXT_KEY, F.explode(tasks).alias("task"))
+    tasks = F.when(F.col("component") == F.col("main"), from_main).otherwise(from_rest)
+    return placed.select(*TEXT_KEY, F.explode(tasks).alias("task")).unionAll(small.select(*TEXT_KEY, F.col("node").alias("task")))
 
 
 def _stars(h: np.ndarray, bounds: np.ndarray, ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -306,7 +309,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     own_links = known.select("doc_id", *same).join(several.select("doc_id"), "doc_id").join(least, same)
     own_links = own_links.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     similarity = similar_percent / 100
-    families = _nodes_to_compare(classes.withColumn("component", F.col("doc_id")), similarity, FAMILY_TREES, FIRST_LEVELS)
+    families = _nodes_to_compare(classes.withColumn("component", F.col("doc_id")), similarity, FAMILY_TREES, FIRST_LEVELS, SMALL_NODE)
     joined = connected_components(links(_family_tasks(families)).unionAll(own_links))
     placed = classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
