@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiervault.operators import billing, conformed, drops, events, history, landing, lifetime, quality, restatement, revenue, scd2, uploads, volume
+from tiervault.operators import billing, conformed, cube, drops, events, history, landing, lifetime, quality, restatement, retraction, revenue, scd2, uploads, volume
 from tiervault.operators.forecast import forecast_mrr
 from tiervault.operators.propensity import upgrade_propensity_scores
 from tiervault.plans.backfill import replay_daily_refreshes
@@ -22,7 +22,7 @@ from tiervault.sources import storage
 from tiervault.sources.clustered import write_clustered, write_two_way
 from tiervault.sources.landing import export_jsonl, inferred_types, read_exported
 from tiervault.sources.storage import SnapshotStore
-from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, conform, read_table
+from tiervault.sources.tables import DIMENSION, RAW_EVENTS, REPORT, REVENUE_CUBE, conform, read_table
 from tiervault.streaming.dedup import stream_first_deliveries
 
 # Default past day for the as-of jobs: the end of the third quarter of 2025.
@@ -194,6 +194,21 @@ def landing_duplicate_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     return uploads.repeated_files(lines, _committed(spark, lake_dir), _raw(spark, lake_dir))
 
 
+def file_retraction(spark: SparkSession, lake_dir: str, file_path: str | None = None) -> DataFrame:
+    """The spells that change when one committed file is taken back (by default the largest).
+
+    Writes the remaining raw events and the history built from them as new versions.
+    """
+    raw = _raw(spark, lake_dir)
+    path = file_path or retraction.largest_file(_committed(spark, lake_dir))
+    folder = storage.scratch_dir(spark, "retraction")
+    kept = SnapshotStore(spark, f"{folder}/tier_events", RAW_EVENTS)
+    kept.write(retraction.without_file(raw, path).select(*RAW_EVENTS.fieldNames()))
+    rebuilt = SnapshotStore(spark, f"{folder}/user_profiles", DIMENSION)
+    rebuilt.write(restatement.history_from_events(kept.read()))
+    return retraction.changed_spells(raw, path, rebuilt.read())
+
+
 # Dimension -------------------------------------------------------------------------------
 
 
@@ -370,6 +385,13 @@ def gold_mrr_report(spark: SparkSession, lake_dir: str, report_date=None) -> Dat
     return store.read()
 
 
+def revenue_cube(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Subscribers and revenue by tier, channel and sign-up month with all subtotals, published as a new version."""
+    store = SnapshotStore(spark, storage.scratch_dir(spark, "gold") + "/revenue_cube", REVENUE_CUBE)
+    store.write(cube.revenue_cube(_raw(spark, lake_dir), _dim(spark, lake_dir)))
+    return store.read()
+
+
 def report_preview(spark: SparkSession, lake_dir: str, report_date=None) -> DataFrame:
     """The first twenty rows of today's revenue report in tier order."""
     return revenue.report_preview(revenue.mrr_report(_dim(spark, lake_dir), report_date or utc_today()))

@@ -7,7 +7,7 @@ Hadoop FileSystem API so they work on any cluster store:
   fresh ``attempt=<time>-<id>`` folder inside it and is then marked complete by an empty
   ``_COMMITTED.<attempt>`` file. Readers take the newest marked attempt, so a job that dies
   mid-write leaves nothing visible, a retried part never touches the files of an earlier
-  attempt, and nothing is ever overwritten or deleted.
+  attempt, and no write overwrites or deletes anything.
 - A *snapshot store* keeps successive complete versions of a table as parts named
   ``v=<n>``; the current version is the highest marked one.
 
@@ -224,6 +224,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self._written: list[tuple[int, str]] = []
 
     def _all_versions(self) -> list[int]:
         out = []
@@ -277,5 +278,23 @@ class SnapshotStore:
         if version is None:
             existing = self._all_versions()
             version = existing[-1] + 1 if existing else 0
-        write_part(df, self.root, f"v={version}", partition_by=self.partition_by, writer=writer)
+        path = write_part(df, self.root, f"v={version}", partition_by=self.partition_by, writer=writer)
+        self._written.append((version, path))
         return version
+
+    def forget_older(self) -> list[str]:
+        """Delete what this object wrote before the current version.
+
+        Returns the data folders of older versions that others wrote; those are never touched.
+        """
+        current = self.current_version()
+        older = [(v, path) for v, path in self._written if current is not None and v < current]
+        for version, path in older:
+            mark = f"{self.path(version)}/{MARKER}.{path.rsplit('/', 1)[1]}"
+            for made, recursive in ((mark, False), (path, True)):  # unmarked first, so no reader takes half a version
+                fs, p = _fs(self.spark, made)
+                if not fs.delete(p, recursive) and fs.exists(p):
+                    raise OSError(f"cannot delete {made}")
+        self._written = [w for w in self._written if w not in older]
+        folders = [self.path(v) for v in self._all_versions() if current is not None and v < current]
+        return [f"{folder}/{name}" for folder in folders for name in list_dirs(self.spark, folder)]

@@ -47,6 +47,17 @@ REPORT = T.StructType(
     ]
 )
 
+REVENUE_CUBE = T.StructType(
+    [
+        T.StructField("summed_over", T.StringType()),
+        T.StructField("subscription_tier", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("signup_month", T.DateType()),
+        T.StructField("total_active_users", T.LongType()),
+        T.StructField("total_mrr", T.DoubleType()),
+    ]
+)
+
 COMMITTED_FILES = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
