@@ -8,9 +8,10 @@ documents are compared on their full sets. A pair that one tree parts is found b
 
 Large families of near copies stay together however often their nodes branch. A first pass over a few trees
 therefore compares the documents of each large node within blocks, together with the node's least document, which joins a
-family at a cost in proportion to its size. The main pass skips every node whose documents are all
-joined already, and in a large node compares only what lies outside its largest family with everything else,
-block by block. Links leave a comparison as stars, not as all pairs.
+family at a cost in proportion to its size. Large families then take no part in the main pass: a document that shares a
+last node of any tree with one is compared with the whole family, once for all trees. The main pass skips every node
+whose documents are all joined already, and in a large node compares only what lies outside its largest component with
+everything else, block by block. Links leave a comparison as stars, not as all pairs.
 """
 
 from __future__ import annotations
@@ -117,6 +118,15 @@ def _branched(at: DataFrame, similarity: float) -> DataFrame:
     return chosen.withColumn("node", F.xxhash64("node", "pick", F.element_at("minwise", F.col("pick") + 1))).drop("pick")
 
 
+def _grown(classes: DataFrame, similarity: float, levels: int, trees: int = TREES) -> DataFrame:
+    """The classes in every node they reach after ``levels``."""
+    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long")))
+    at = classes.select(*TEXT_KEY, "n_shingles", "component", "minwise").withColumn("node", roots)
+    for _ in range(levels):
+        at = _branched(at, similarity)
+    return at
+
+
 def _blocks(members: Column, shingles: Column) -> Column:
     return F.ceil(F.greatest(members / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
 
@@ -128,13 +138,9 @@ def _nodes_to_compare(classes: DataFrame, similarity: float, trees: int, most_le
     into one task.
     """
     member = ["node", *TEXT_KEY, "n_shingles", "component"]
-    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long")))
-    at = classes.select(*TEXT_KEY, "n_shingles", "component", "minwise").withColumn("node", roots)
-    done = None
-    for level in range(1, most_levels + 1):
+    at, done = _grown(classes, similarity, FIRST_LEVELS - 1, trees), None
+    for level in range(FIRST_LEVELS, most_levels + 1):
         at = _branched(at, similarity)
-        if level < FIRST_LEVELS:
-            continue
         placed = stored(at.select(*member), "tree-level")
         nodes = placed.groupBy("node").agg(
             F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("who"),
@@ -167,6 +173,43 @@ def _family_tasks(members: DataFrame) -> DataFrame:
     return placed.select(*TEXT_KEY, F.explode(F.transform(mine, lambda k: F.xxhash64("node", k))).alias("task"))
 
 
+def _family_contacts(inside: DataFrame, outside: DataFrame, similarity: float) -> DataFrame:
+    """(family, doc_id, text_hash, n_shingles): what shares a last node with a large family that it isn't part of.
+
+    ``inside`` are the members of large families, ``outside`` all others. Of the others only those go down to the last
+    nodes that are with a family where trees first stop.
+    """
+    member = [*TEXT_KEY, "n_shingles", "component", "node"]
+    first = stored(_grown(inside, similarity, FIRST_LEVELS).select("node").distinct(), "family-nodes")
+    last = stored(_grown(inside, similarity, MOST_LEVELS).select("node", "component").distinct(), "family-nodes")
+    near = _grown(outside, similarity, FIRST_LEVELS).select(*member).join(first, "node", "left_semi")
+    near = near.join(outside.select(*TEXT_KEY, "minwise"), TEXT_KEY)
+    for _ in range(FIRST_LEVELS, MOST_LEVELS):
+        near = _branched(near, similarity)
+    several = last.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    families = _grown(inside, similarity, MOST_LEVELS).select(*member).join(several, "node", "left_semi")
+    met = near.select(*member).unionAll(families).join(last.withColumnRenamed("component", "family"), "node")
+    return stored(met.filter("component != family").select("family", *TEXT_KEY, "n_shingles").distinct(), "family-contacts")
+
+
+def _contact_tasks(contacts: DataFrame, inside: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, task): every block of a family's contacts with every block of its members."""
+    inside = inside.select(F.col("component").alias("family"), *TEXT_KEY, "n_shingles")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("family").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias(name))
+
+    blocks = counted(contacts, "outer").join(counted(inside, "inner"), "family")
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("family", *TEXT_KEY), F.col(own)).cast("int")
+        every = F.sequence(F.lit(0), F.col(other) - 1)
+        task = F.transform(every, lambda k: F.xxhash64("family", *((mine, k) if own == "inner" else (k, mine)), F.lit("contact")))
+        return rows.join(blocks, "family").select(*TEXT_KEY, F.explode(task).alias("task"))
+
+    return placed(contacts, "outer", "inner").unionAll(placed(inside, "inner", "outer"))
+
+
 def _remaining_tasks(members: DataFrame) -> DataFrame:
     """(doc_id, text_hash, task): all pairs of each node but those within its largest component.
 
@@ -313,8 +356,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     joined = connected_components(links(_family_tasks(families)).unionAll(own_links))
     placed = classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    rest = _nodes_to_compare(placed, similarity, TREES, MOST_LEVELS)
-    reached = connected_components(links(_remaining_tasks(rest)).unionAll(joined))
+    large = stored(joined.groupBy("component").agg(F.count("*").alias("n")).filter(F.col("n") >= SMALL_NODE).select("component"), "families")
+    outside = placed.join(large, "component", "left_anti")
+    tasks = _remaining_tasks(_nodes_to_compare(outside, similarity, TREES, MOST_LEVELS))
+    if not large.isEmpty():
+        inside = placed.join(large, "component", "left_semi")
+        tasks = tasks.unionAll(_contact_tasks(_family_contacts(inside, outside, similarity), inside))
+    reached = connected_components(links(tasks).unionAll(joined))
 
     members = signed.select("doc_id", *same).join(least, same, "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     named = members.join(reached.withColumnRenamed("node", "class_id"), "class_id", "left")
