@@ -199,7 +199,8 @@ def _contact_tasks(contacts: DataFrame, inside: DataFrame) -> DataFrame:
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("family").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias(name))
 
-    blocks = counted(contacts, "outer").join(counted(inside, "inner"), "family")
+    # Stored, so that Spark knows how small this is and needn't gather a family in one task to join it.
+    blocks = stored(counted(contacts, "outer").join(counted(inside, "inner"), "family"), "family-blocks")
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("family", *TEXT_KEY), F.col(own)).cast("int")
