@@ -45,6 +45,16 @@ def test_repeated_files_need_every_line_as_often(spark):
     assert {tuple(r) for r in found} == {("whole", "a", 5 - 1, True), ("part", "a", 2, False)}
 
 
+def test_contents_of_files_are_never_broadcast(spark, scratch, capsys):
+    stored = []
+    for k, table in enumerate(tables(spark, {"new": [line(1)]}, [raw_row(1, "a")], ["a"])):
+        table.write.parquet(f"{scratch}/{k}")
+        stored.append(spark.read.parquet(f"{scratch}/{k}"))
+    repeated_files(*stored).explain()
+    joins = [row for row in capsys.readouterr().out.splitlines() if "Join" in row and "event" in row]
+    assert len(joins) == 3 and all("SortMergeJoin" in row for row in joins)
+
+
 def test_skipped_lines_give_unseen_events_only(spark):
     files = {"a": [line(1), line(5), line(5), "junk", ""], "new": [line(7)]}
     lines, committed, raw = tables(spark, files, [raw_row(1, "a"), raw_row(None, "a", "x")], ["a"])

@@ -36,6 +36,9 @@ def repeated_files(lines: DataFrame, committed: DataFrame, raw: DataFrame) -> Da
 
     A file is compared only with the committed files that hold its rarest line. A line that
     stands in very many files therefore pairs none of them up, and no pair is missed.
+
+    Contents are sorted and merged, never broadcast: packed columns look small to the planner, and their
+    texts would fill the driver.
     """
     pending = pending_lines(lines, committed).where(~is_blank("line"))
     new = _content(parse_event_lines(pending, "line", keep=("file_path",)), "file_path")
@@ -43,15 +46,15 @@ def repeated_files(lines: DataFrame, committed: DataFrame, raw: DataFrame) -> Da
     old = _content(raw.join(paths, "source_file", "left_semi"), "source_file")
 
     holders = old.groupBy("event").agg(F.count(F.lit(1)).alias("files"))
-    rarest = new.join(holders, "event", "left").groupBy("file").agg(
+    rarest = new.join(holders.hint("merge"), "event", "left").groupBy("file").agg(
         F.min(F.struct(F.coalesce("files", F.lit(0)).alias("files"), "event")).alias("rarest"),
         F.sum("times").alias("lines"),
         F.count(F.lit(1)).alias("events"),
     )
     known = rarest.where("rarest.files > 0").select("file", "lines", "events", F.col("rarest.event").alias("event"))
-    pairs = known.join(old.select("event", F.col("file").alias("committed_path")), "event").drop("event")
+    pairs = known.join(old.select("event", F.col("file").alias("committed_path")).hint("merge"), "event").drop("event")
     theirs = old.select(F.col("file").alias("committed_path"), "event", F.col("times").alias("available"))
-    shared = pairs.join(new, "file").join(theirs, ["committed_path", "event"]).where("times <= available")
+    shared = pairs.join(new.hint("merge"), "file").join(theirs.hint("merge"), ["committed_path", "event"]).where("times <= available")
     whole = shared.groupBy("file", "committed_path", "lines", "events").agg(F.count(F.lit(1)).alias("found")).where("found = events")
     sizes = old.groupBy(F.col("file").alias("committed_path")).agg(F.sum("times").alias("rows"))
     return whole.join(sizes, "committed_path").select(
