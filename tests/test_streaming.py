@@ -90,6 +90,16 @@ def test_stopped_run_resumes_exactly_once(spark, scratch):
     assert first.groupBy("source_file").count().where(F.col("count") != 2).count() == 0
 
 
+def test_log_lookup_carries_its_paths_as_a_table(spark, capsys):
+    t = dt.datetime(2026, 1, 1)
+    log = spark.createDataFrame([(p, t, 1) for p in ("a", "f_0001", "f_0002x", "f_0003", "z")], COMMITTED_FILES)
+    found = file_log.entries_of(log, [f"f_{k:04}" for k in range(5)])
+    assert sorted(r["file_path"] for r in found.collect()) == ["f_0001", "f_0003"]
+    found.explain(True)
+    plan = capsys.readouterr().out
+    assert "f_0000" in plan and "f_0002" not in plan
+
+
 def test_read_landing_lines_from_files(spark, scratch):
     folder = f"{scratch}/landing/raw_json"
     put(folder, "a.json", FILE_A, dt.datetime(2026, 1, 5))
