@@ -1,12 +1,14 @@
 """Daily replay equals refreshing from every visible raw event after each ingest day."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.conftest import lake
 from tiervault.functions.dates import utc_day
 from tiervault.operators.scd2 import refresh_from_events
-from tiervault.plans.backfill import replay_daily_refreshes
-from tiervault.sources.tables import DIMENSION, read_table
+from tiervault.plans.backfill import dimension_on, replay_daily_refreshes
+from tiervault.sources.tables import DIMENSION, RAW_EVENTS, read_table
 
 
 def test_replay_equals_ranking_all_visible_events(spark, scratch):
@@ -19,3 +21,35 @@ def test_replay_equals_ranking_all_visible_events(spark, scratch):
         visible = raw.where(utc_day("ingested_at") <= F.lit(day))
         dim = spark.createDataFrame(refresh_from_events(dim, visible).collect(), DIMENSION)
     assert got == sorted((tuple(r) for r in dim.collect()), key=repr)
+
+
+def made_up_events(spark, days):
+    """Events made up for the test: late ones, moves back, missing tiers, repeated deliveries."""
+    start = dt.datetime(2026, 1, 1, 12)
+    tiers = ["Basic", None, "Ultra", "Basic", "Premium"]
+    rows = [
+        (k % 50, f"u{k % 7}", tiers[k * k % 5], f"2026-01-{1 + k * 11 % 28:02d}", "web", None, "f", start + dt.timedelta(days=k % days))
+        for k in range(150)
+    ]
+    return spark.createDataFrame(rows, RAW_EVENTS)
+
+
+def test_every_day_shows_what_its_refresh_left(spark, scratch):
+    raw = made_up_events(spark, 9)
+    replay_daily_refreshes(spark, raw, scratch)
+    dim = None
+    for k in range(9):
+        day = dt.date(2026, 1, 2) + dt.timedelta(days=k)
+        visible = raw.where(utc_day("ingested_at") < F.lit(day))
+        dim = spark.createDataFrame(refresh_from_events(dim, visible).collect(), DIMENSION)
+        assert sorted(dimension_on(spark, scratch, day).collect(), key=repr) == sorted(dim.collect(), key=repr)
+
+
+def test_more_days_need_no_more_jobs(spark, scratch):
+    jobs = []
+    for days in (2, 12):
+        spark.sparkContext.setJobGroup(f"replay of {days} days", "")
+        replay_daily_refreshes(spark, made_up_events(spark, days), f"{scratch}/{days}").collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay of {days} days")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
