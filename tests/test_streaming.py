@@ -265,3 +265,16 @@ def test_bursts_are_lengthened_joined_and_replaced(spark, scratch):
         spark.createDataFrame(made, RAW_EVENTS).write.mode("append").parquet(f"{scratch}/raw")
         found = stream_bursts(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/_checkpoint", files_per_batch=2)
         assert {(r["user_id"], r["first_day"].day, r["last_day"].day, r["events"], r["tiers"]) for r in found.collect()} == bursts
+
+
+def test_a_batch_looks_up_only_what_other_streams_committed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(file_log, "MERGE_PARTS", 2)
+    log = file_log.FileLog(spark, f"{scratch}/log")
+    for k, stream in enumerate("xxxxy"):
+        entry = spark.createDataFrame([(f"f{k}", dt.datetime(2026, 1, 1), 1)], COMMITTED_FILES)
+        log.add(f"batch={stream}-{k:09d}", entry)
+        if stream == "x":
+            assert log.listed(["f0", f"f{k}"], "batch=x-000000009") == []
+    for seen in (log, file_log.FileLog(spark, f"{scratch}/log")):
+        assert seen.listed(["f4", "f5"], "batch=x-000000009") == ["f4"]
+        assert sorted(seen.listed(["f0", "f3", "f5"], "batch=y-000000009")) == ["f0", "f3"]
