@@ -13,7 +13,7 @@ from tiervault.sources.tables import COMMITTED_FILES, RAW_EVENTS
 from tiervault.streaming import file_log
 from tiervault.streaming.bursts import stream_bursts
 from tiervault.streaming.dedup import first_deliveries, stream_first_deliveries
-from tiervault.streaming.ingest import IngestPaths, read_appended, read_log, run_ingest
+from tiervault.streaming.ingest import IngestPaths, read_appended, read_log, run_ingest, start_ingest
 from tiervault.streaming.typed import read_typed, run_typed_ingest
 
 
@@ -278,3 +278,16 @@ def test_a_batch_looks_up_only_what_other_streams_committed(spark, scratch, monk
     for seen in (log, file_log.FileLog(spark, f"{scratch}/log")):
         assert seen.listed(["f4", "f5"], "batch=x-000000009") == ["f4"]
         assert sorted(seen.listed(["f0", "f3", "f5"], "batch=y-000000009")) == ["f0", "f3"]
+
+
+def test_a_batch_takes_no_task_for_each_file(spark, scratch):
+    p = paths_for(scratch)
+    files = 10 * spark.sparkContext.defaultParallelism
+    for k in range(files):
+        put(p.landing_dir, f"f{k}.json", FILE_OLD, dt.datetime(2026, 1, 5))
+    query = start_ingest(spark, p)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(s) for job in jobs for s in job.stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < files
