@@ -155,3 +155,11 @@ def test_typed_values_fit_or_are_null(spark):
     assert typed("double") == [7.0, 92233720368547758080.0, 1.5, None, None, None, None]
     assert typed("boolean") == [None, None, None, True, None, None, None]
     assert typed("string") == ["7", "92233720368547758080", "1.5", "true", "7", None, "[1]"]
+
+
+def test_flat_lines_skip_the_bracket_count(spark):
+    """Taking the strings out of a line costs more than parsing it, so it happens only where brackets are nested."""
+    parsed = with_line_object(spark.range(1).select(F.concat(F.lit('{"a": '), F.col("id"), F.lit("}")).alias("line")))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" in plan and "regexp_replace" not in plan.split(" ELSE ")[0]
+    assert not any("regexp_replace" in below for below in plan.split("\n")[1:])

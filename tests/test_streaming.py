@@ -291,3 +291,29 @@ def test_a_batch_takes_no_task_for_each_file(spark, scratch):
     jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
     stages = [tracker.getStageInfo(s) for job in jobs for s in job.stageIds]
     assert 0 < max(s.numTasks for s in stages if s) < files
+
+
+def test_type_inference_keeps_no_lines(spark):
+    """Counts per field are all that a task holds, and a line that repeats a field counts once."""
+    from tiervault.operators.landing import infer_field_types
+
+    lines = [("f", 1, '{"a": 1, "a": 2, "b": null}', None), ("f", 2, '{"a": 3.5}', None), ("g", 1, '{"b": true}', None)]
+    types = infer_field_types(spark.createDataFrame(lines, "file_path string, line_no long, line string, arrived_at timestamp"))
+    assert {tuple(r) for r in types.collect()} == {("a", "double", 2), ("b", "boolean", 2)}
+    groups = [line for line in types._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in line]
+    assert len(groups) == 1 and "line_no" not in groups[0]
+
+
+def test_types_are_inferred_once_when_stored(spark, scratch):
+    from tiervault.sources.landing import store_inferred_types
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    types = spark.createDataFrame([("a", "bigint", 1)], "field string, spark_type string, lines_with_field long")
+    stored = store_inferred_types(types.mapInArrow(counted, types.schema), f"{scratch}/types")
+    assert [tuple(r) for r in stored.collect()] == [("a", "bigint", 1)] and seen.value == 1

@@ -50,9 +50,14 @@ def file_inventory(lines: DataFrame, committed: DataFrame) -> DataFrame:
 
 
 def _object_fields(lines: DataFrame) -> DataFrame:
-    """One row per (object line, top-level field): key, JSON value, and the line's location."""
+    """One row per (object line, top-level field): key, JSON value, and the line's location.
+
+    ``first`` is false where the line has named the field before, so lines are counted without comparing them.
+    """
     objs = with_line_object(lines.select("file_path", "line_no", "arrived_at", "line"))
-    return objs.select("file_path", "line_no", "arrived_at", F.explode("line_object").alias("field", "value"))
+    place = ["file_path", "line_no", "arrived_at"]
+    fields = objs.select(*place, F.map_keys("line_object").alias("names"), F.posexplode("line_object").alias("at", "field", "value"))
+    return fields.select(*place, "field", "value", (F.array_position("names", F.col("field")) == F.col("at") + 1).alias("first"))
 
 
 def schema_drift(lines: DataFrame, declared: tuple[str, ...] = DECLARED_FIELDS) -> DataFrame:
@@ -71,11 +76,12 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     ``bigint`` when every non-null value is a whole number within 64 bits, ``double`` when
     every non-null value is a number and some are fractional, ``boolean`` when all are
-    booleans, otherwise ``string`` (strings, mixed kinds, or only nulls).
+    booleans, otherwise ``string`` (strings, mixed kinds, or only nulls). Every task keeps one row of counts per
+    field, however many lines it reads.
     """
-    kinds = _object_fields(lines).select("file_path", "line_no", "field", value_kind(F.col("value")).alias("kind"))
+    kinds = _object_fields(lines).select("field", "first", value_kind(F.col("value")).alias("kind"))
     agg = kinds.groupBy("field").agg(
-        F.count_distinct("file_path", "line_no").alias("lines_with_field"),
+        F.count_if("first").alias("lines_with_field"),
         F.count_if(F.col("kind") != "null").alias("non_null"),
         F.count_if(F.col("kind") == "whole").alias("whole"),
         F.count_if(F.col("kind") == "wide").alias("wide"),
