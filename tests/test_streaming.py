@@ -317,3 +317,14 @@ def test_types_are_inferred_once_when_stored(spark, scratch):
     types = spark.createDataFrame([("a", "bigint", 1)], "field string, spark_type string, lines_with_field long")
     stored = store_inferred_types(types.mapInArrow(counted, types.schema), f"{scratch}/types")
     assert [tuple(r) for r in stored.collect()] == [("a", "bigint", 1)] and seen.value == 1
+
+
+def test_known_facts_are_read_without_a_pass_to_remove_copies(spark, scratch):
+    from tiervault.sources.storage import write_part
+    from tiervault.streaming.bursts import FACTS, activity_bursts, facts_of
+
+    for part, user in (("batch=0", "a"), ("batch=1", "a"), ("batch=2", "b")):
+        write_part(spark.createDataFrame([(user, dt.date(2026, 1, 5), 1, "Basic")], FACTS), f"{scratch}/facts", part)
+    known = facts_of(spark.createDataFrame([("a",)], "user_id string"), scratch)
+    assert "Aggregate" not in known._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r)[3:] for r in activity_bursts(known).collect()] == [(1, 1)]

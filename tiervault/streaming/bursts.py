@@ -63,6 +63,11 @@ def activity_bursts(facts: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     )
 
 
+def facts_of(users: DataFrame, out_dir: str) -> DataFrame:
+    """The users' stored facts. One that several batches brought comes as often: bursts count distinct ids and tiers."""
+    return storage.read_parts(users.sparkSession, f"{out_dir}/facts", FACTS).join(users, "user_id", "left_semi")
+
+
 def current_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every user's bursts as of the last batch that brought events of theirs."""
     rows = storage.read_parts(spark, f"{out_dir}/bursts", BURSTS)
@@ -82,8 +87,7 @@ def stream_bursts(
         session, part = batch.sparkSession, f"batch={batch_id:09d}"
         storage.write_part(event_facts(batch), f"{out_dir}/facts", part)
         users = storage.read_parts(session, f"{out_dir}/facts", FACTS, [part]).select("user_id").distinct()
-        known = storage.read_parts(session, f"{out_dir}/facts", FACTS).join(users, "user_id", "left_semi").distinct()
-        bursts = activity_bursts(known, gap_days).withColumn("batch", F.lit(batch_id).cast("long"))
+        bursts = activity_bursts(facts_of(users, out_dir), gap_days).withColumn("batch", F.lit(batch_id).cast("long"))
         storage.write_part(bursts, f"{out_dir}/bursts", part)
 
     query = (
